@@ -60,6 +60,11 @@ def stock_throughput(sales: DataFrame, stock: DataFrame) -> DataFrame:
     return j.select("sale_date", *KEY, "quantity", "source_file", "current_stock", ratio.alias("ratio"))
 
 
+def _null_count(array: str, field: str):
+    """Number of elements of ``array`` whose ``field`` is null."""
+    return F.aggregate(array, F.lit(0).cast("bigint"), lambda acc, e: acc + F.when(e[field].isNull(), 1).otherwise(0))
+
+
 def profile_vouchers(vouchers: DataFrame) -> DataFrame:
     """Row and null counts per voucher column and per entry field, in one pass:
     entry nulls are counted inside each voucher's array, without exploding it."""
@@ -68,10 +73,7 @@ def profile_vouchers(vouchers: DataFrame) -> DataFrame:
         aggs.append(F.count_if(F.col(c).isNull()).alias(c))
     aggs.append(F.sum(F.size("entries")).alias("__entries"))
     for f in ENTRY_FIELDS:
-        nulls = F.aggregate(
-            "entries", F.lit(0).cast("bigint"), lambda acc, e, f=f: acc + F.when(e[f].isNull(), 1).otherwise(0)
-        )
-        aggs.append(F.sum(nulls).alias(f"entries.{f}"))
+        aggs.append(F.sum(_null_count("entries", f)).alias(f"entries.{f}"))
     one = vouchers.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("rows"), F.col(c).alias("nulls")) for c in VOUCHER_COLUMNS]
     rows += [
