@@ -29,6 +29,7 @@ from replenish.operators.stock import load_stock, stock_rejects
 from replenish.plans.ledger import high_water_mark, ledger_batch, ledger_scan, read_ledger, write_ledger
 from replenish.plans.workspace import Workspace
 from replenish.sources import tables
+from replenish.sources.xml_exports import file_report, scan_sales_xml
 
 
 def _lines(spark: SparkSession, root: str, signed: bool = False, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -72,6 +73,30 @@ def run_ingest_sales_signed(spark: SparkSession, root: str) -> DataFrame:
     return run_ingest_sales(spark, root, signed=True)
 
 
+def run_scan_sales_xml(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Vouchers read from the raw export files, one row per complete voucher."""
+    scanned = scan_sales_xml(tables.sales_files(spark, root), policy.sales_file_glob)
+    return scanned.drop("voucher_type")
+
+
+def ingest_files_to_ledger(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> Workspace:
+    """Raw export files → ledger, tolerating damaged files, plus a per-file report
+    of encodings, vouchers found, corrupt vouchers and cut-off or unreadable files."""
+    ws = Workspace.new(spark, "ingest_sales_files")
+    files = tables.sales_files(spark, root)
+    ws.save(file_report(files, policy.sales_file_glob), "file_report")
+    vouchers = scan_sales_xml(files, policy.sales_file_glob)
+    lines = ingest_lines(vouchers, policy=policy)
+    write_ledger(ledger_batch(lines, vouchers), ws.path("ledger"))
+    return ws
+
+
+def run_ingest_sales_files(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ledger loaded from raw export files."""
+    ws = ingest_files_to_ledger(spark, root, policy)
+    return read_ledger(spark, ws.path("ledger"))
+
+
 def run_ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     return ingest_rejects(tables.vouchers(spark, root))
 
