@@ -25,6 +25,7 @@ from replenish.operators.features import (
     seasonal_forward_avg,
 )
 from replenish.operators.ingest import ingest_lines, ingest_rejects
+from replenish.operators.seasonal import forecast_seasonal, forecast_seasonal_daily
 from replenish.operators.stock import load_stock, stock_rejects
 from replenish.plans.ledger import high_water_mark, ledger_batch, ledger_scan, read_ledger, write_ledger
 from replenish.plans.workspace import Workspace
@@ -227,6 +228,28 @@ def run_forecast_croston(spark: SparkSession, root: str) -> DataFrame:
     return forecast_croston(_stock(spark, root), _materialized_sales(ws, root))
 
 
+def run_forecast_seasonal(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One seasonal-model lead-time forecast per stocked key, with its route."""
+    ws = Workspace.new(spark, "forecast_seasonal")
+    sales = _materialized_sales(ws, root, policy=policy)
+    stock = ws.save(_stock(spark, root), "stock")
+    return ws.save(forecast_seasonal(sales, stock, tables.holidays(spark, root), policy), "forecast")
+
+
+def run_forecast_seasonal_daily(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Daily seasonal-model predictions after each fitted key's last sale, fitted on sales lines."""
+    ws = Workspace.new(spark, "forecast_seasonal_daily")
+    sales = _materialized_sales(ws, root, policy=policy)
+    return forecast_seasonal_daily(sales, _stock(spark, root), tables.holidays(spark, root), policy, grain="line")
+
+
+def run_forecast_seasonal_daily_grain(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Daily seasonal-model predictions from the common origin, fitted on daily totals with zero days."""
+    ws = Workspace.new(spark, "forecast_seasonal_daily_grain")
+    sales = _materialized_sales(ws, root, policy=policy)
+    return forecast_seasonal_daily(sales, _stock(spark, root), tables.holidays(spark, root), policy, grain="daily")
+
+
 # Plans and orders ---------------------------------------------------------
 
 
