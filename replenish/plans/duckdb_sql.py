@@ -621,6 +621,12 @@ FROM plan GROUP BY product"""
 ORDER_SUMMARY_SQL = f"""
 SELECT count(*)::BIGINT AS products, coalesce(sum(reorder_qty), 0)::BIGINT AS units FROM ({HUB_ORDER_SQL})"""
 
+# The hub order file read back: sorted by category and product, two-decimal text.
+ORDERS_CSV_SQL = f"""
+SELECT (row_number() OVER (ORDER BY category, product))::INTEGER AS position, product, category,
+       reorder_qty::VARCHAR AS reorder_qty, printf('%.2f', total_system_ideal_requirement) AS total_system_ideal_requirement
+FROM ({HUB_ORDER_SQL})"""
+
 # The location plan in report order.
 SORT_PLAN_SQL = _PLAN + """
 SELECT (row_number() OVER (ORDER BY location, category, product))::INTEGER AS position, product, location, category,
@@ -731,6 +737,7 @@ ALL_SQL = {
     "system_requirement": SYSTEM_REQUIREMENT_SQL,
     "order_summary": ORDER_SUMMARY_SQL,
     "sort_plan": SORT_PLAN_SQL,
+    "orders_csv": ORDERS_CSV_SQL,
     "buffer_plan": BUFFER_PLAN_SQL,
     "intermittent_plan": INTERMITTENT_PLAN_SQL,
 }

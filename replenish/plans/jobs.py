@@ -28,6 +28,7 @@ from replenish.operators.ingest import ingest_lines, ingest_rejects
 from replenish.operators.seasonal import forecast_seasonal, forecast_seasonal_daily
 from replenish.operators.stock import load_stock, stock_rejects
 from replenish.plans.ledger import high_water_mark, ledger_batch, ledger_scan, read_ledger, write_ledger
+from replenish.plans.orders import read_orders_csv, write_orders_csv
 from replenish.plans.workspace import Workspace
 from replenish.sources import tables
 from replenish.sources.xml_exports import file_report, scan_sales_xml
@@ -322,6 +323,35 @@ def run_hub_order_croston(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_orders_csv(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Writes the hub order file and returns it as read back."""
+    ws = Workspace.new(spark, "orders_csv")
+    order = planning.hub_order(_plan(spark, root, ws, policy), policy)
+    write_orders_csv(order, ws.path("orders"))
+    back = read_orders_csv(spark, ws.path("orders"), list(planning.HUB_ORDER_COLUMNS))
+    return back.select("position", "product", "category", "reorder_qty", "total_system_ideal_requirement")
+
+
+def run_replenishment(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The scheduled run: load the voucher table and the raw export files into one
+    ledger, load stock, forecast every stocked key with the seasonal model, plan
+    every location, net the hub order and write the order file. Returns the order."""
+    ws = Workspace.new(spark, "replenishment_run")
+    ledger = ws.path("ledger")
+    vouchers = tables.vouchers(spark, root)
+    write_ledger(ledger_batch(ingest_lines(vouchers, policy=policy), vouchers), ledger)
+    files = tables.sales_files(spark, root)
+    scanned = scan_sales_xml(files, policy.sales_file_glob)
+    write_ledger(ledger_batch(ingest_lines(scanned, policy=policy), scanned), ledger)
+    sales = read_ledger(spark, ledger)
+    stock = ws.save(_stock(spark, root), "stock")
+    forecast = ws.save(forecast_seasonal(sales, stock, tables.holidays(spark, root), policy), "forecast")
+    plan = ws.save(planning.location_plan(sales, stock, forecast, policy), "location_plan")
+    order = ws.save(planning.hub_order(plan, policy), "hub_order")
+    write_orders_csv(order, ws.path("orders"))
+    return order
+
+
 def run_system_requirement(spark: SparkSession, root: str) -> DataFrame:
     return planning.system_requirement(_plan(spark, root, Workspace.new(spark, "system_requirement")))
 

@@ -47,6 +47,7 @@ CASES = {
     "system_requirement": (jobs.run_system_requirement, sql.SYSTEM_REQUIREMENT_SQL),
     "order_summary": (jobs.run_order_summary, sql.ORDER_SUMMARY_SQL),
     "sort_plan": (jobs.run_sort_plan, sql.SORT_PLAN_SQL),
+    "orders_csv": (jobs.run_orders_csv, sql.ORDERS_CSV_SQL),
     "buffer_plan": (jobs.run_buffer_plan, sql.BUFFER_PLAN_SQL),
     "intermittent_plan": (jobs.run_intermittent_plan, sql.INTERMITTENT_PLAN_SQL),
 }
