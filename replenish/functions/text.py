@@ -65,10 +65,16 @@ def product_text(c: Column | str) -> Column:
     return F.upper(strip_ws(x))
 
 
+def _or_default(x: Column, default: str) -> Column:
+    """``x``, or ``default`` when it is null or empty. The empty case is a regex
+    replace rather than ``nullif`` so that ``x`` is computed once per row."""
+    return F.coalesce(F.regexp_replace(x, r"^\z", default), F.lit(default))
+
+
 def clean_product(c: Column | str) -> Column:
     """Canonical product name: :func:`product_text`, with ``Unknown_Product`` for
     null or empty. Inner runs of spaces are kept as they are."""
-    return F.coalesce(F.nullif(product_text(c), F.lit("")), F.lit(UNKNOWN_PRODUCT))
+    return _or_default(product_text(c), UNKNOWN_PRODUCT)
 
 
 def clean_location(c: Column | str) -> Column:
@@ -76,8 +82,7 @@ def clean_location(c: Column | str) -> Column:
     title-cases each run of letters. Null or empty gives ``Unknown_Godown``."""
     x = F.replace(_col(c), F.lit(".xml"), F.lit(""))
     x = F.translate(x, "_", " ")
-    x = title_runs(strip_ws(x))
-    return F.coalesce(F.nullif(x, F.lit("")), F.lit(UNKNOWN_LOCATION))
+    return _or_default(title_runs(strip_ws(x)), UNKNOWN_LOCATION)
 
 
 def location_from_file_name(c: Column | str) -> Column:
