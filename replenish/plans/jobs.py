@@ -394,7 +394,7 @@ def run_stock_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_profile_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.profile_vouchers(tables.vouchers(spark, root))
+    return reports.profile_vouchers(tables.vouchers(spark, root, spread_rows=False))
 
 
 def run_profile_stock(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ projections and filters reach the Parquet reader as ``ReadSchema`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from replenish.schemas import INPUT_SCHEMAS
 
@@ -21,8 +21,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def vouchers(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "vouchers")
+def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Hash-distributes ``df`` on ``keys`` over the cluster's cores when it has
+    fewer partitions than cores, and returns it unchanged otherwise.
+
+    A large table arrives in many file splits and is never reshuffled here. A
+    small table stored as one row group is read by a single task; spreading it
+    on a unique key (deterministic, so a retried task sees the same rows) lets
+    the CPU-heavy parsing that follows use every core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def vouchers(spark: SparkSession, root: str, spread_rows: bool = True) -> DataFrame:
+    """The voucher table; spread over all cores when it arrives in few splits,
+    because every line goes through text cleaning and parsing."""
+    df = read_table(spark, root, "vouchers")
+    return spread(df, "voucher_id") if spread_rows else df
 
 
 def sales_files(spark: SparkSession, root: str) -> DataFrame:
