@@ -99,6 +99,13 @@ def run_ingest_sales_files(spark: SparkSession, root: str, policy: Policy = DEFA
     return read_ledger(spark, ws.path("ledger"))
 
 
+def run_ingest_file_report(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per raw export file matching the sales glob: encoding, size, complete and
+    corrupt vouchers, and whether it was cut off or held no voucher. A damaged
+    file is reported here instead of failing the load."""
+    return file_report(tables.sales_files(spark, root), policy.sales_file_glob)
+
+
 def run_ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     return ingest_rejects(tables.vouchers(spark, root))
 
