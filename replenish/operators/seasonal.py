@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
+from replenish.functions.numeric import exact_sum
 from replenish.operators.features import KEY, sales_bounds
 from replenish.operators.forecast import FIT, forecast_routing, holiday_calendar, lead_time_total, ordered_sum
 
@@ -44,6 +45,9 @@ WEEKLY = (7.0, 3)
 MAX_ROUNDS = 25
 MIN_DAYS_PER_TERM = 4
 NOISE_FLOOR = 1e-4
+# A daily-total forecast may be at most this many times the key's largest total
+# over any window of the horizon's length; a larger one is a failed fit.
+DAILY_GROWTH_CAP = 2.0
 
 OUTPUT_SCHEMA = "product string, location string, ds date, yhat double, status string"
 
@@ -130,7 +134,25 @@ def fit_series(
     return pred
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def peak_window_total(days: np.ndarray, totals: np.ndarray, width: int) -> float:
+    """Largest sum of daily totals over any ``width`` consecutive calendar days."""
+    if len(days) == 0:
+        return 0.0
+    start = int(days.min())
+    dense = np.zeros(int(days.max()) - start + 1)
+    np.add.at(dense, (days - start).astype(np.int64), totals)
+    if len(dense) <= width:
+        return float(dense.sum())
+    run = np.cumsum(np.concatenate([[0.0], dense]))
+    return float(np.max(run[width:] - run[:-width]))
+
+
+def _fit_group(pdf: pd.DataFrame, growth_cap: float | None = None) -> pd.DataFrame:
+    """Fits one series. With ``growth_cap``, a fit whose horizon total (days
+    floored at 0) exceeds ``growth_cap`` times the most the key ever sold in a
+    window of the horizon's length is rejected as failed: on sparse daily totals
+    the multiplicative terms can fall to zero on the many empty days, freeing the
+    trend to run away outside the history."""
     pdf = pdf.sort_values(["is_future", "day", "y"], kind="mergesort")
     hist, fut = pdf[~pdf["is_future"]], pdf[pdf["is_future"]]
     product, location = pdf["product"].iloc[0], pdf["location"].iloc[0]
@@ -157,6 +179,11 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
             onehot(fut["holidays"]),
             len(names),
         )
+        if growth_cap is not None:
+            days = hist["day"].to_numpy(float)
+            peak = peak_window_total(days, (hist["y"] * hist["w"]).to_numpy(float), len(fut))
+            if np.maximum(yhat, 0.0).sum() > growth_cap * peak:
+                raise ValueError("forecast far above anything sold in one horizon")
     except (ValueError, np.linalg.LinAlgError):
         yhat, status = np.full(len(fut), np.nan), FIT_FAILED
     return pd.DataFrame(
@@ -170,17 +197,20 @@ def model_input(
     holidays: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     grain: str = "line",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """History and horizon rows of every key routed to a fit.
 
     ``grain="line"``: one row per sale day with the day's line count as weight
     and mean line quantity as target, the horizon starting after each key's last
     sale. ``grain="daily"``: daily totals with zero days from the key's first sale
-    to the anchor, the horizon starting after the anchor for every key."""
+    to the anchor, the horizon starting after the anchor for every key; a
+    one-row ``origin`` frame with an ``anchor`` column moves that common origin
+    (a backtest fits up to a cut-off and forecasts the days after it)."""
     fit_keys = forecast_routing(stock, sales, policy).where(F.col("reason") == FIT).select(*KEY)
     s = sales.join(fit_keys, list(KEY), "left_semi")
     per_day = s.groupBy(*KEY, "sale_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("total"), F.max("quantity").alias("top")
+        F.count(F.lit(1)).alias("n"), exact_sum("quantity").alias("total"), F.max("quantity").alias("top")
     )
     if grain == "line":
         hist = per_day.select(
@@ -190,9 +220,9 @@ def model_input(
             F.col("n").cast("double").alias("w"),
             F.col("top").alias("ymax"),
         )
-        origin = s.groupBy(*KEY).agg(F.max("sale_date").alias("origin"))
+        horizon_from = s.groupBy(*KEY).agg(F.max("sale_date").alias("origin"))
     elif grain == "daily":
-        anchor = F.broadcast(sales_bounds(sales).select("anchor"))
+        anchor = F.broadcast((sales_bounds(sales) if origin is None else origin).select("anchor"))
         starts = s.groupBy(*KEY).agg(F.min("sale_date").alias("first")).crossJoin(anchor)
         grid = starts.select(*KEY, F.explode(F.sequence("first", "anchor")).alias("ds"))
         totals = per_day.select(*KEY, F.col("sale_date").alias("ds"), F.col("total"))
@@ -201,18 +231,20 @@ def model_input(
             .select(*KEY, "ds", F.coalesce("total", F.lit(0.0)).alias("y"), F.lit(1.0).alias("w"))
             .withColumn("ymax", F.abs("y"))
         )
-        origin = starts.select(*KEY, F.col("anchor").alias("origin"))
+        horizon_from = starts.select(*KEY, F.col("anchor").alias("origin"))
     else:
         raise ValueError(f"unknown grain {grain!r}")
-    future = origin.select(
+    future = horizon_from.select(
         *KEY, F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", policy.lead_time_days))).alias("ds")
     ).select(*KEY, "ds", F.lit(None).cast("double").alias("y"), F.lit(0.0).alias("w"), F.lit(None).cast("double").alias("ymax"))
     rows = hist.withColumn("is_future", F.lit(False)).unionByName(future.withColumn("is_future", F.lit(True)))
     cal = holiday_calendar(holidays).select(
         "ds", F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("name")
     )
+    # One row per holiday day: a calendar (a few holidays a year, each a few days
+    # wide), so it is broadcast instead of shuffling the series by date.
     by_day = cal.groupBy("ds").agg(F.array_sort(F.collect_set("name")).alias("holidays"))
-    return rows.join(by_day, ["ds"], "left").withColumn("day", F.datediff("ds", F.lit("1970-01-01")))
+    return rows.join(F.broadcast(by_day), ["ds"], "left").withColumn("day", F.datediff("ds", F.lit("1970-01-01")))
 
 
 def forecast_seasonal_daily(
@@ -221,11 +253,15 @@ def forecast_seasonal_daily(
     holidays: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     grain: str = "line",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Daily predictions for the lead time of every key routed to a fit, with a
     ``status`` of ``fit`` or ``fit_failed`` (then ``yhat`` is null)."""
-    rows = model_input(sales, stock, holidays, policy, grain)
-    return rows.groupBy(*KEY).applyInPandas(_fit_group, OUTPUT_SCHEMA)
+    rows = model_input(sales, stock, holidays, policy, grain, origin)
+    # Daily totals are checked against the key's own peak; the line grain predicts
+    # line sizes, which overstate rare sellers by design, so it is not.
+    cap = DAILY_GROWTH_CAP if grain == "daily" else None
+    return rows.groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, cap), OUTPUT_SCHEMA)
 
 
 def forecast_seasonal(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.operators import forecast as fc
+from replenish.operators.backtest import forecast_backtest
 from replenish.operators import planning, reports
 from replenish.operators.croston import croston_totals, forecast_croston
 from replenish.operators.features import (
@@ -258,6 +259,15 @@ def run_forecast_seasonal_daily_grain(spark: SparkSession, root: str, policy: Po
     return forecast_seasonal_daily(sales, _stock(spark, root), tables.holidays(spark, root), policy, grain="daily")
 
 
+def run_forecast_backtest(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Held-out accuracy of the seasonal and Croston models over the last lead
+    time before the anchor, per stocked key and model."""
+    ws = Workspace.new(spark, "forecast_backtest")
+    sales = _materialized_sales(ws, root, policy=policy)
+    stock = ws.save(_stock(spark, root), "stock")
+    return ws.save(forecast_backtest(sales, stock, tables.holidays(spark, root), policy), "backtest")
+
+
 # Plans and orders ---------------------------------------------------------
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 
 import numpy as np
 
-from replenish.operators.seasonal import fit_series, forecast_seasonal, forecast_seasonal_daily
+from replenish.operators.seasonal import fit_series, forecast_seasonal, forecast_seasonal_daily, peak_window_total
 
 
 def planted(days: np.ndarray, holiday: np.ndarray) -> np.ndarray:
@@ -72,3 +72,38 @@ def test_one_forecast_per_stocked_key(spark):
     assert got["BUSY"][0] == "fit" and got["BUSY"][1] >= 30.0
     daily = forecast_seasonal_daily(sales, stock, holidays, grain="daily").where("product = 'BUSY'").collect()
     assert len(daily) == 45 and min(r.ds for r in daily) == d0 + dt.timedelta(400 - 1 - (399 % 3) + 1)
+
+
+def test_peak_window_total_matches_brute_force():
+    rng = np.random.default_rng(3)
+    days = np.sort(rng.choice(np.arange(100, 400), size=60, replace=False)).astype(float)
+    totals = rng.integers(0, 20, size=60).astype(float)
+    by_day = dict(zip(days, totals))
+    for width in (1, 7, 45, 1000):
+        brute = max(
+            sum(by_day.get(float(d), 0.0) for d in range(start, start + width))
+            for start in range(int(days.min()), max(int(days.max()) - width + 2, int(days.min()) + 1))
+        )
+        assert peak_window_total(days, totals, width) == brute
+
+
+def test_runaway_daily_fit_is_rejected():
+    """A made-up sparse series: a few units most weeks and two isolated spikes.
+    A daily-total forecast far above anything sold in one horizon is a failed fit."""
+    import pandas as pd
+
+    from replenish.operators.seasonal import _fit_group
+
+    days = np.arange(19000, 19000 + 800)
+    y = np.where(days % 9 == 0, 1.0, 0.0)
+    y[400], y[780] = 60.0, 55.0
+    hist = pd.DataFrame({"product": "P", "location": "L", "day": days, "y": y, "w": 1.0, "ymax": np.abs(y),
+                         "is_future": False, "holidays": [None] * len(days), "ds": pd.to_datetime(days, unit="D").date})
+    fut_days = np.arange(days.max() + 1, days.max() + 46)
+    fut = pd.DataFrame({"product": "P", "location": "L", "day": fut_days, "y": np.nan, "w": 0.0, "ymax": np.nan,
+                        "is_future": True, "holidays": [None] * 45, "ds": pd.to_datetime(fut_days, unit="D").date})
+    pdf = pd.concat([hist, fut], ignore_index=True)
+    free = _fit_group(pdf.copy())
+    capped = _fit_group(pdf.copy(), growth_cap=1e-9)
+    assert set(capped["status"]) == {"fit_failed"} and capped["yhat"].isna().all()
+    assert len(free) == 45
