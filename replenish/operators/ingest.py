@@ -55,6 +55,13 @@ def voucher_entries(vouchers: DataFrame) -> DataFrame:
         F.col("cost_centre"),
         F.col("entries"),
     )
+    # Zipping the three fields the ingest needs (rather than exploding whole
+    # entries) lets the Parquet scan skip the other entry fields.
+    fields = F.arrays_zip(
+        F.col("entries.stock_item_name").alias("stock_item_name"),
+        F.col("entries.actual_qty").alias("actual_qty"),
+        F.col("entries.godowns").alias("godowns"),
+    )
     return v.select(
         "voucher_id",
         "source_file",
@@ -62,7 +69,7 @@ def voucher_entries(vouchers: DataFrame) -> DataFrame:
         "voucher_date",
         "sale_date",
         "cost_centre",
-        F.posexplode("entries").alias("pos", "e"),
+        F.posexplode(fields).alias("pos", "e"),
     ).select(
         "voucher_id",
         "source_file",
