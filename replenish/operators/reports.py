@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from replenish.functions.numeric import exact_sum
 from replenish.operators.features import KEY
+from replenish.plans.workspace import checkpoint_root
 
 VOUCHER_COLUMNS = (
     "voucher_id",
@@ -35,13 +36,37 @@ def order_summary(order: DataFrame) -> DataFrame:
     )
 
 
+def global_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
+    """Adds the 1-based position of each row in ``order``, which must be a total
+    order (no ties), without moving all rows into one task.
+
+    Rows are range-partitioned and sorted on ``order``, so partition ``i`` holds
+    a contiguous slice that precedes partition ``i + 1``. The tagged rows are
+    checkpointed, so the partition counts and the numbering see the same split
+    even if a task is retried. A row's position is the number of rows in earlier
+    partitions plus its index within its own. Only one row per partition (a
+    count and an offset) is gathered and broadcast."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select("_part", "_first", before.alias("_before"))
+    position = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
+    return tagged.join(F.broadcast(offsets), ["_part"]).select(position.alias(name), *df.columns)
+
+
 def sort_plan(plan: DataFrame) -> DataFrame:
     """Location plan in report order (location, category, product) with a 1-based
-    position. A global order needs one ranking pass; the rows per key are few."""
-    w = Window.orderBy("location", "category", "product")
-    return plan.select(
-        F.row_number().over(w).cast("int").alias("position"), *KEY, "category", "ideal_order_qty"
-    )
+    position. Keys are unique, so the order is total."""
+    ranked = global_position(plan.select(*KEY, "category", "ideal_order_qty"), ["location", "category", "product"])
+    return ranked.select("position", *KEY, "category", "ideal_order_qty")
 
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
