@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.functions.numeric import exact_sum
 from replenish.operators.features import KEY, sales_bounds
+from replenish.operators.partitioning import by_series
 from replenish.operators.forecast import FIT, forecast_routing, holiday_calendar, lead_time_total, ordered_sum
 
 FIT_FAILED = "fit_failed"
@@ -261,7 +262,7 @@ def forecast_seasonal_daily(
     # Daily totals are checked against the key's own peak; the line grain predicts
     # line sizes, which overstate rare sellers by design, so it is not.
     cap = DAILY_GROWTH_CAP if grain == "daily" else None
-    return rows.groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, cap), OUTPUT_SCHEMA)
+    return by_series(rows, *KEY).groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, cap), OUTPUT_SCHEMA)
 
 
 def forecast_seasonal(
