@@ -21,11 +21,26 @@ DEFAULT_CONF = {
 }
 
 
+# Tasks of the job that lists partition folders. The ledger has one folder per
+# export file; Spark's default of one listing task per folder (up to 10,000)
+# spends more time scheduling than listing on a small cluster.
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SPARK_LISTING_DEFAULT = 10000
+
+
 def build_session(master: str | None = None, app_name: str = "replenish", conf: dict[str, str] | None = None) -> SparkSession:
-    """Returns a session with :data:`DEFAULT_CONF`, overridden by ``conf``."""
+    """Returns a session with :data:`DEFAULT_CONF`, overridden by ``conf``.
+
+    Unless set explicitly, partition listing uses two tasks per core (at most
+    Spark's default), so a large cluster keeps the default."""
+    conf = conf or {}
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    for k, v in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    sc = spark.sparkContext
+    if LISTING_PARALLELISM not in conf and not sc.getConf().contains(LISTING_PARALLELISM):
+        spark.conf.set(LISTING_PARALLELISM, str(min(SPARK_LISTING_DEFAULT, max(8, 2 * sc.defaultParallelism))))
+    return spark
