@@ -12,13 +12,13 @@ forecasts from the cut-off for every key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.functions.numeric import exact_sum
 from replenish.operators.croston import croston_rates, horizon_sum
-from replenish.operators.features import KEY, sales_bounds
+from replenish.operators.features import KEY, bound_values
 from replenish.operators.forecast import FIT, NO_SALES, forecast_routing, ordered_sum
 from replenish.operators.seasonal import FIT_FAILED, forecast_seasonal_daily
 
@@ -28,16 +28,15 @@ CROSTON = "croston"
 BACKTEST_COLUMNS = ("product", "location", "model", "reason", "actual_units", "forecast_units", "abs_error")
 
 
-def holdout_split(sales: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(training lines, held-out lines, one-row frame with the cut-off as ``anchor``).
+def holdout_split(sales: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame, Column]:
+    """(training lines, held-out lines, the cut-off date as a scalar column).
 
     The cut-off is ``holdout_days`` days before the anchor; training lines are
     dated on or before it and held-out lines after it."""
-    bounds = F.broadcast(sales_bounds(sales).select(F.date_sub("anchor", holdout_days).alias("cutoff")))
-    tagged = sales.crossJoin(bounds)
-    train = tagged.where(F.col("sale_date") <= F.col("cutoff")).drop("cutoff")
-    held = tagged.where(F.col("sale_date") > F.col("cutoff")).drop("cutoff")
-    return train, held, bounds.select(F.col("cutoff").alias("anchor"))
+    cutoff = F.date_sub(bound_values(sales)[1], holdout_days)
+    train = sales.where(F.col("sale_date") <= cutoff)
+    held = sales.where(F.col("sale_date") > cutoff)
+    return train, held, cutoff
 
 
 def forecast_backtest(

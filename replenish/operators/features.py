@@ -2,8 +2,9 @@
 
 All per-key figures of one policy come from a single ``groupBy`` with
 conditional sums, so the ledger is scanned and shuffled once; map-side partial
-aggregation keeps a hot product from landing in one task. Date bounds are
-columns of a one-row frame of bounds, broadcast to every task.
+aggregation keeps a hot product from landing in one task. Date bounds (first
+sale, anchor, period spans) are scalar subqueries: each global aggregate runs
+once and its value is inlined into the plan, with no join.
 """
 
 from __future__ import annotations
@@ -29,11 +30,17 @@ def sales_bounds(sales: DataFrame) -> DataFrame:
     )
 
 
+def bound_values(sales: DataFrame) -> tuple[Column, Column]:
+    """``(first_date, anchor)`` of the lines as scalar values: one global
+    aggregate, computed once and inlined wherever the columns are used."""
+    b = sales.agg(F.struct(F.min("sale_date").alias("first_date"), F.max("sale_date").alias("anchor"))).scalar()
+    return b["first_date"], b["anchor"]
+
+
 def with_bounds(sales: DataFrame) -> DataFrame:
-    """Adds ``first_date`` and ``anchor`` to every line. The bounds frame is a
-    global aggregate, exactly one row, so broadcasting it is safe at any scale."""
-    bounds = F.broadcast(sales_bounds(sales).select("first_date", "anchor"))
-    return sales.crossJoin(bounds)
+    """Adds ``first_date`` and ``anchor`` to every line."""
+    first_date, anchor = bound_values(sales)
+    return sales.withColumns({"first_date": first_date, "anchor": anchor})
 
 
 def trailing_period(anchor: Column, years_back: int, months: int) -> tuple[Column, Column]:
@@ -110,9 +117,10 @@ def trailing_seasonal(sales: DataFrame, policy: Policy = DEFAULT_POLICY, recent_
     for k, bounds in periods.items():
         inside = _in(d, bounds)
         span_aggs.append((F.datediff(F.max(F.when(inside, d)), F.min(F.when(inside, d))) + 1).alias(f"span_{k}"))
-    spans = F.broadcast(tagged.agg(*span_aggs))
+    # Day spans of the periods over all keys: one more global aggregate, inlined.
+    spans = tagged.agg(F.struct(*span_aggs)).scalar()
 
-    joined = per_key.crossJoin(spans)
+    joined = per_key.withColumns({f"span_{k}": spans[f"span_{k}"] for k in periods})
     rates, present = [], []
     for k in periods:
         months = F.greatest(F.lit(1.0), F.col(f"span_{k}").cast("double") / F.lit(policy.month_days))

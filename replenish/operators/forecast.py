@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.functions.numeric import exact_sum
 from replenish.functions.text import conform_location, conform_product
-from replenish.operators.features import KEY, sales_bounds
+from replenish.operators.features import KEY, bound_values
 
 EXCLUDED = "excluded"
 NO_SALES = "no_sales"
@@ -142,12 +142,8 @@ def daily_demand(sales: DataFrame) -> DataFrame:
 def zero_fill_demand(stock: DataFrame, sales: DataFrame) -> DataFrame:
     """Dense daily panel per stocked key from the first sale date of all lines to
     the anchor, 0 on days without sales."""
-    bounds = F.broadcast(sales_bounds(sales).select("first_date", "anchor"))
-    grid = (
-        stock.select(*KEY)
-        .crossJoin(bounds)
-        .select(*KEY, F.explode(F.sequence("first_date", "anchor")).alias("ds"))
-    )
+    first_date, anchor = bound_values(sales)
+    grid = stock.select(*KEY, F.explode(F.sequence(first_date, anchor)).alias("ds"))
     daily = daily_demand(sales).withColumnRenamed("sale_date", "ds")
     return grid.join(daily, [*KEY, "ds"], "left").select(
         *KEY, "ds", F.coalesce(F.col("demand"), F.lit(0.0)).alias("demand")

@@ -23,12 +23,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.functions.numeric import exact_sum
-from replenish.operators.features import KEY, sales_bounds
+from replenish.operators.features import KEY, bound_values
 from replenish.operators.partitioning import by_series
 from replenish.operators.forecast import FIT, forecast_routing, holiday_calendar, lead_time_total, ordered_sum
 
@@ -198,16 +198,16 @@ def model_input(
     holidays: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     grain: str = "line",
-    origin: DataFrame | None = None,
+    origin: Column | None = None,
 ) -> DataFrame:
     """History and horizon rows of every key routed to a fit.
 
     ``grain="line"``: one row per sale day with the day's line count as weight
     and mean line quantity as target, the horizon starting after each key's last
     sale. ``grain="daily"``: daily totals with zero days from the key's first sale
-    to the anchor, the horizon starting after the anchor for every key; a
-    one-row ``origin`` frame with an ``anchor`` column moves that common origin
-    (a backtest fits up to a cut-off and forecasts the days after it)."""
+    to the anchor, the horizon starting after the anchor for every key; a date
+    ``origin`` (a literal or a scalar) moves that common origin (a backtest fits
+    up to a cut-off and forecasts the days after it)."""
     fit_keys = forecast_routing(stock, sales, policy).where(F.col("reason") == FIT).select(*KEY)
     s = sales.join(fit_keys, list(KEY), "left_semi")
     per_day = s.groupBy(*KEY, "sale_date").agg(
@@ -223,8 +223,8 @@ def model_input(
         )
         horizon_from = s.groupBy(*KEY).agg(F.max("sale_date").alias("origin"))
     elif grain == "daily":
-        anchor = F.broadcast((sales_bounds(sales) if origin is None else origin).select("anchor"))
-        starts = s.groupBy(*KEY).agg(F.min("sale_date").alias("first")).crossJoin(anchor)
+        anchor = bound_values(sales)[1] if origin is None else origin
+        starts = s.groupBy(*KEY).agg(F.min("sale_date").alias("first")).withColumn("anchor", anchor)
         grid = starts.select(*KEY, F.explode(F.sequence("first", "anchor")).alias("ds"))
         totals = per_day.select(*KEY, F.col("sale_date").alias("ds"), F.col("total"))
         hist = (
@@ -254,7 +254,7 @@ def forecast_seasonal_daily(
     holidays: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     grain: str = "line",
-    origin: DataFrame | None = None,
+    origin: Column | None = None,
 ) -> DataFrame:
     """Daily predictions for the lead time of every key routed to a fit, with a
     ``status`` of ``fit`` or ``fit_failed`` (then ``yhat`` is null)."""

@@ -59,7 +59,7 @@ def test_held_out_error_is_small(spark):
 def test_split_has_no_overlap(spark):
     _, rows = made_up_sales()
     train, held, cutoff = holdout_split(spark.createDataFrame(rows, SCHEMA), 45)
-    c = cutoff.first()["anchor"]
+    c = spark.range(1).select(cutoff.alias("c")).first()["c"]
     assert train.agg({"sale_date": "max"}).first()[0] == c
     assert held.agg({"sale_date": "min"}).first()[0] == c + dt.timedelta(1)
     assert train.count() + held.count() == len(rows)
