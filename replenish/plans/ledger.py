@@ -3,9 +3,11 @@ export file they came from.
 
 Loading a batch overwrites exactly the partitions of the files in the batch
 (dynamic partition overwrite), so loading the same export twice changes
-nothing and a re-export replaces its earlier rows. A file in the batch that no
-longer has any valid line gets a single marker row with a null date, which
-replaces its old partition; readers skip marker rows.
+nothing and a re-export replaces its earlier rows. Every file in the batch also
+gets one marker row with a null date, so a file that no longer has any valid
+line still replaces its old partition; readers skip marker rows. (Marking every
+file, rather than only the empty ones, avoids a second pass over the lines to
+find which files have none.)
 """
 
 from __future__ import annotations
@@ -20,11 +22,9 @@ from replenish.schemas import LEDGER
 
 
 def ledger_batch(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Deduplicated lines of one load plus a marker row for every file of the
-    batch that has no line, all stamped with the load time."""
-    present = lines.select("source_file").distinct()
-    empty_files = files.select("source_file").distinct().join(present, ["source_file"], "left_anti")
-    markers = empty_files.select(
+    """Deduplicated lines of one load plus one marker row per file of the batch,
+    all stamped with the load time."""
+    markers = files.select("source_file").distinct().select(
         F.lit(None).cast("date").alias("sale_date"),
         F.lit(None).cast("string").alias("product"),
         F.lit(None).cast("string").alias("location"),
