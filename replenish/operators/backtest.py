@@ -57,12 +57,13 @@ def forecast_backtest(
     train, held, cutoff = holdout_split(sales, days)
     actual = held.groupBy(*KEY).agg(exact_sum("quantity").alias("actual_units"))
 
-    daily = forecast_seasonal_daily(train, stock, holidays, policy, grain="daily", origin=cutoff)
+    routing = forecast_routing(stock, train, policy)
+    daily = forecast_seasonal_daily(train, stock, holidays, policy, grain="daily", origin=cutoff, routing=routing)
     seasonal_totals = daily.groupBy(*KEY).agg(
         F.max(F.when(F.col("status") == FIT_FAILED, 1).otherwise(0)).alias("failed"),
         ordered_sum(F.collect_list(F.greatest(F.col("yhat"), F.lit(0.0)))).alias("total"),
     )
-    routed = forecast_routing(stock, train, policy).join(seasonal_totals, list(KEY), "left")
+    routed = routing.join(seasonal_totals, list(KEY), "left")
     fitted = (F.col("reason") == FIT) & (F.col("failed") == 0)
     seasonal = routed.select(
         *KEY,

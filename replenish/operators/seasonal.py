@@ -199,8 +199,10 @@ def model_input(
     policy: Policy = DEFAULT_POLICY,
     grain: str = "line",
     origin: Column | None = None,
+    routing: DataFrame | None = None,
 ) -> DataFrame:
-    """History and horizon rows of every key routed to a fit.
+    """History and horizon rows of every key routed to a fit (``routing`` as
+    computed by :func:`forecast_routing`, computed here when not given).
 
     ``grain="line"``: one row per sale day with the day's line count as weight
     and mean line quantity as target, the horizon starting after each key's last
@@ -208,7 +210,8 @@ def model_input(
     to the anchor, the horizon starting after the anchor for every key; a date
     ``origin`` (a literal or a scalar) moves that common origin (a backtest fits
     up to a cut-off and forecasts the days after it)."""
-    fit_keys = forecast_routing(stock, sales, policy).where(F.col("reason") == FIT).select(*KEY)
+    routing = forecast_routing(stock, sales, policy) if routing is None else routing
+    fit_keys = routing.where(F.col("reason") == FIT).select(*KEY)
     s = sales.join(fit_keys, list(KEY), "left_semi")
     per_day = s.groupBy(*KEY, "sale_date").agg(
         F.count(F.lit(1)).alias("n"), exact_sum("quantity").alias("total"), F.max("quantity").alias("top")
@@ -255,10 +258,11 @@ def forecast_seasonal_daily(
     policy: Policy = DEFAULT_POLICY,
     grain: str = "line",
     origin: Column | None = None,
+    routing: DataFrame | None = None,
 ) -> DataFrame:
     """Daily predictions for the lead time of every key routed to a fit, with a
     ``status`` of ``fit`` or ``fit_failed`` (then ``yhat`` is null)."""
-    rows = model_input(sales, stock, holidays, policy, grain, origin)
+    rows = model_input(sales, stock, holidays, policy, grain, origin, routing)
     # Daily totals are checked against the key's own peak; the line grain predicts
     # line sizes, which overstate rare sellers by design, so it is not.
     cap = DAILY_GROWTH_CAP if grain == "daily" else None
@@ -275,12 +279,12 @@ def forecast_seasonal(
     """Exactly one lead-time forecast per stocked key: the model total (days
     floored at 0, summed, rounded, at least the MOQ unless 0) for fitted keys, and
     the MOQ with the route's reason for every other key, including failed fits."""
-    daily = forecast_seasonal_daily(sales, stock, holidays, policy, grain)
+    routing = forecast_routing(stock, sales, policy)
+    daily = forecast_seasonal_daily(sales, stock, holidays, policy, grain, routing=routing)
     totals = daily.groupBy(*KEY).agg(
         F.max(F.when(F.col("status") == FIT_FAILED, 1).otherwise(0)).alias("failed"),
         ordered_sum(F.collect_list(F.greatest(F.col("yhat"), F.lit(0.0)))).alias("total"),
     )
-    routing = forecast_routing(stock, sales, policy)
     j = routing.join(totals, list(KEY), "left")
     failed = (F.col("reason") == FIT) & (F.col("failed") == 1)
     modelled = (F.col("reason") == FIT) & (F.col("failed") == 0)
