@@ -50,6 +50,44 @@ def exact_sum_if(cond: Column, c: Column | str) -> Column:
     return from_fixed(F.coalesce(F.sum(F.when(cond, to_fixed(c))), F.lit(0)))
 
 
+# Exact sums of arbitrary doubles split each value into its whole part and a
+# fraction counted in units of 2**-60; the fraction count is split again into
+# two 30-bit halves so that each half's sum converts to a double exactly.
+_FRACTION_SCALE = float(2**60)
+_HALF_BITS = 30
+_INTEGRAL_FROM = float(2**52)
+
+
+def exact_double_sum(c: Column | str) -> Column:
+    """Aggregate sum of doubles that gives the same double whatever the row and
+    partition order, and still combines partial sums map-side (no key's rows are
+    gathered in one place).
+
+    Null and NaN are skipped; any +inf gives inf, any -inf gives -inf, both give
+    NaN. Finite values are split into whole parts and fractions of 2**-60, both
+    summed exactly as decimals; a value of 1e38 or more is an overflow error.
+    Null when there is nothing to sum."""
+    x = _col(c)
+    inf = float("inf")
+    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(inf)), x)
+    whole = F.when(F.abs(finite) >= F.lit(_INTEGRAL_FROM), finite).otherwise(F.floor(finite).cast("double"))
+    units = F.rint((finite - whole) * F.lit(_FRACTION_SCALE)).cast("bigint")
+    high = F.shiftright(units, _HALF_BITS)
+    low = units.bitwiseAND(F.lit((1 << _HALF_BITS) - 1))
+    total = F.sum(whole.cast("decimal(38,0)")).cast("double") + (
+        F.sum(high.cast("decimal(20,0)")).cast("double") * F.lit(2.0**-_HALF_BITS)
+        + F.sum(low.cast("decimal(20,0)")).cast("double") * F.lit(_FRACTION_SCALE**-1)
+    )
+    pos = F.count_if(x == F.lit(inf)) > 0
+    neg = F.count_if(x == F.lit(-inf)) > 0
+    return (
+        F.when(pos & neg, F.lit(float("nan")))
+        .when(pos, F.lit(inf))
+        .when(neg, F.lit(-inf))
+        .otherwise(total)
+    )
+
+
 def ceil_long(c: Column | str) -> Column:
     return F.ceil(_col(c)).cast("bigint")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
-from replenish.functions.numeric import exact_sum
+from replenish.functions.numeric import exact_double_sum, exact_sum
 from replenish.functions.text import conform_location, conform_product
 from replenish.operators.features import KEY, bound_values
 
@@ -52,22 +52,19 @@ def lead_time_forecast(forecasts: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     """Total lead-time demand per key: each day floored at 0 (null and NaN count
     as 0), summed, rounded, lifted to the MOQ unless 0. Repeated rows count.
 
-    A key's rows are bounded by the forecast horizon, so gathering them for an
-    order-independent sum is cheap."""
+    The sum is exact and combined map-side, so a key with any number of rows
+    costs no more memory than one with a few."""
     f = conform_forecast(forecasts)
     floored = F.greatest(F.coalesce(_usable(F.col("yhat")), F.lit(0.0)), F.lit(0.0))
-    total = ordered_sum(F.collect_list(floored))
-    return f.groupBy(*KEY).agg(lead_time_total(total, policy).alias("forecast_qty"))
+    return f.groupBy(*KEY).agg(lead_time_total(exact_double_sum(floored), policy).alias("forecast_qty"))
 
 
 def forecast_totals(forecasts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Total forecast per key for the alternative policies: null and NaN ignored,
     negatives counted; a total at or below 0, or no usable value, gives the MOQ."""
     f = conform_forecast(forecasts)
-    values = F.collect_list(_usable(F.col("yhat")))
-    agg = f.groupBy(*KEY).agg(values.alias("values"))
-    total = ordered_sum(F.col("values"))
-    qty = F.when((F.size("values") == 0) | (total <= 0), F.lit(float(policy.moq))).otherwise(total)
+    agg = f.groupBy(*KEY).agg(exact_double_sum("yhat").alias("total"))
+    qty = F.when(F.col("total").isNull() | (F.col("total") <= 0), F.lit(float(policy.moq))).otherwise(F.col("total"))
     return agg.select(*KEY, qty.alias("forecast_qty"))
 
 

@@ -246,9 +246,10 @@ def model_input(
         "ds", F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("name")
     )
     # One row per holiday day: a calendar (a few holidays a year, each a few days
-    # wide), so it is broadcast instead of shuffling the series by date.
+    # wide). Spark broadcasts it when its measured size is under the broadcast
+    # threshold, and shuffles both sides by date otherwise.
     by_day = cal.groupBy("ds").agg(F.array_sort(F.collect_set("name")).alias("holidays"))
-    return rows.join(F.broadcast(by_day), ["ds"], "left").withColumn("day", F.datediff("ds", F.lit("1970-01-01")))
+    return rows.join(by_day, ["ds"], "left").withColumn("day", F.datediff("ds", F.lit("1970-01-01")))
 
 
 def forecast_seasonal_daily(

@@ -66,6 +66,21 @@ def _fixed_sum(x: str, cond: str = "TRUE") -> str:
     return f"coalesce(SUM(CASE WHEN {cond} THEN CAST(round_even({x} * {_FIX}, 0) AS BIGINT) END), 0)::DOUBLE / {_FIX}"
 
 
+def _double_sum(x: str) -> str:
+    """Exact sum of doubles: whole parts plus fractions counted in 2**-60,
+    split in two 30-bit halves; +inf and -inf as in IEEE arithmetic."""
+    fin = f"(CASE WHEN isfinite({x}) THEN {x} END)"
+    whole = f"(CASE WHEN abs({fin}) >= 4503599627370496.0 THEN {fin} ELSE floor({fin}) END)"
+    units = f"CAST(round_even(({fin} - {whole}) * 1152921504606846976.0, 0) AS BIGINT)"
+    total = (
+        f"(SUM(CAST({whole} AS DECIMAL(38,0)))::DOUBLE + (SUM({units} >> 30)::DOUBLE * 9.313225746154785e-10"
+        f" + SUM({units} & 1073741823)::DOUBLE * 8.673617379884035e-19))"
+    )
+    pos = f"count(*) FILTER (WHERE {x} = 'inf'::DOUBLE) > 0"
+    neg = f"count(*) FILTER (WHERE {x} = '-inf'::DOUBLE) > 0"
+    return f"(CASE WHEN {pos} AND {neg} THEN 'nan'::DOUBLE WHEN {pos} THEN 'inf'::DOUBLE WHEN {neg} THEN '-inf'::DOUBLE ELSE {total} END)"
+
+
 def _r(x: str, d: int) -> str:
     if d == 0:
         return f"round_even({x}, 0)"
@@ -120,17 +135,13 @@ lead_time AS (
   SELECT product, location,
          CASE WHEN round_even(t, 0) = 0 THEN 0.0 ELSE greatest(round_even(t, 0), {P.moq}e0) END AS forecast_qty
   FROM (SELECT product, location,
-               list_reduce(list_sort(list(greatest(coalesce(CASE WHEN isfinite(yhat) OR isinf(yhat) THEN yhat END, 0.0), 0.0))),
-                           lambda a, x: a + x, 0.0::DOUBLE) AS t
+               {_double_sum("greatest(coalesce(CASE WHEN isfinite(yhat) OR isinf(yhat) THEN yhat END, 0.0), 0.0)")} AS t
         FROM conformed GROUP BY 1, 2)
 ),
 totals AS (
   SELECT product, location,
-         CASE WHEN len(v) = 0 OR list_reduce(list_sort(v), lambda a, x: a + x, 0.0::DOUBLE) <= 0 THEN {P.moq}e0
-              ELSE list_reduce(list_sort(v), lambda a, x: a + x, 0.0::DOUBLE) END AS forecast_qty
-  FROM (SELECT product, location,
-               coalesce(list(yhat) FILTER (WHERE isfinite(yhat) OR isinf(yhat)), []::DOUBLE[]) AS v
-        FROM conformed GROUP BY 1, 2)
+         CASE WHEN t IS NULL OR t <= 0 THEN {P.moq}e0 ELSE t END AS forecast_qty
+  FROM (SELECT product, location, {_double_sum("yhat")} AS t FROM conformed GROUP BY 1, 2)
 )"""
 
 

@@ -63,7 +63,10 @@ def test_matches_sql(spark, sf001, name):
     assert ok, detail
 
 
-@pytest.mark.parametrize("name", ["hub_order", "buffer_plan", "intermittent_plan", "ingest_rejects", "stock_rejects"])
+@pytest.mark.parametrize(
+    "name",
+    ["hub_order", "buffer_plan", "intermittent_plan", "ingest_rejects", "stock_rejects", "lead_time_forecast", "forecast_totals"],
+)
 def test_matches_sql_on_odd_tables(spark, data_dir, name):
     """The copy with nulls, repeated rows and repeated keys gives the same rows too."""
     root = os.path.join(data_dir, "odd")
