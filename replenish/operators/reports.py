@@ -36,6 +36,27 @@ def order_summary(order: DataFrame) -> DataFrame:
     )
 
 
+def number_partitions_in_order(tagged: DataFrame, name: str = "position") -> DataFrame:
+    """Adds the 1-based position of each row when the rows are read partition by
+    partition, each in its own order. ``tagged`` must carry ``_part`` (the
+    partition id) and ``_row`` (a ``monotonically_increasing_id``) and must give
+    the same rows in the same partitions on every evaluation.
+
+    A row's position is the number of rows in earlier partitions plus its index
+    within its own. Only one row per partition (a count and an offset) is
+    gathered and broadcast; the rows themselves stay where they are."""
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select("_part", "_first", before.alias("_before"))
+    position = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
+    columns = [c for c in tagged.columns if c not in ("_part", "_row")]
+    return tagged.join(F.broadcast(offsets), ["_part"]).select(position.alias(name), *columns)
+
+
+def tag_partitions(df: DataFrame) -> DataFrame:
+    return df.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+
+
 def global_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Adds the 1-based position of each row in ``order``, which must be a total
     order (no ties), without moving all rows into one task.
@@ -43,23 +64,12 @@ def global_position(df: DataFrame, order: list[str], name: str = "position") ->
     Rows are range-partitioned and sorted on ``order``, so partition ``i`` holds
     a contiguous slice that precedes partition ``i + 1``. The tagged rows are
     checkpointed, so the partition counts and the numbering see the same split
-    even if a task is retried. A row's position is the number of rows in earlier
-    partitions plus its index within its own. Only one row per partition (a
-    count and an offset) is gathered and broadcast."""
+    even if a task is retried (range boundaries come from a sample)."""
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-        .checkpoint()
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = counts.select("_part", "_first", before.alias("_before"))
-    position = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
-    return tagged.join(F.broadcast(offsets), ["_part"]).select(position.alias(name), *df.columns)
+    tagged = tag_partitions(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)).checkpoint()
+    return number_partitions_in_order(tagged, name)
 
 
 def sort_plan(plan: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from replenish.functions.numeric import round_half_even
+from replenish.operators.reports import number_partitions_in_order, tag_partitions
 
 
 def write_orders_csv(order: DataFrame, path: str) -> None:
@@ -37,5 +38,6 @@ def read_orders_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
     """The order file read back as text, with ``position`` the 1-based data line."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     rows = spark.read.option("header", True).schema(schema).csv(path)
-    line = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
-    return rows.select(line.cast("int").alias("position"), *columns)
+    # A file is read in the same splits, in file order, on every evaluation, so
+    # split order plus the order inside each split is the line order.
+    return number_partitions_in_order(tag_partitions(rows)).select("position", *columns)

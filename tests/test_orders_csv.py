@@ -29,3 +29,21 @@ def test_empty_order_replaces_previous_file(spark):
     files = glob.glob(os.path.join(path, "part-*.csv"))
     lines = [ln for f in files for ln in open(f, encoding="utf-8").read().splitlines()]
     assert lines == ["product,category,total_system_ideal_requirement,reorder_qty"]
+
+
+def test_read_back_numbers_lines_across_many_splits(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "orders")
+    rows = [(f"P{i:05d}", ("Seasonal", "Fast-Moving", "Slow-Moving")[i % 3], i / 7.0, i) for i in range(3000)]
+    order = spark.createDataFrame(rows, "product string, category string, total_system_ideal_requirement double, reorder_qty bigint")
+    write_orders_csv(order, path)
+    (file,) = glob.glob(os.path.join(path, "part-*.csv"))
+    products = [ln.split(",")[0] for ln in open(file, encoding="utf-8").read().splitlines()[1:]]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = read_orders_csv(spark, path, ["product", "category", "total_system_ideal_requirement", "reorder_qty"])
+        assert back.rdd.getNumPartitions() > 1 or spark.read.csv(path).rdd.getNumPartitions() > 1
+        got = sorted((r.position, r.product) for r in back.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(products, start=1))
