@@ -14,6 +14,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Adaptive coalescing aims at one partition per core, but never below this
+    # size. Spark's 1 MB floor merges a small shuffle that fans out into many
+    # output files (a ledger batch writes one file per export file) into a
+    # single task; a lower floor keeps such writes on all cores. Shuffles of
+    # more than cores x 1 MB are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
