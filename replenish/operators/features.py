@@ -82,19 +82,14 @@ def _window_sums(
     grain: Sequence[str],
     windows: dict[str, Column],
     periods: dict[int, tuple[Column, Column]],
-    date_range: bool = False,
 ) -> DataFrame:
-    """Per grain: units in each window and period, lines in each, and with
-    ``date_range`` the first and last sale date inside each period."""
+    """Per grain: units and lines in each window and period."""
     d = F.col("sale_date")
     aggs = [exact_sum_if(cond, F.col("quantity")).alias(name) for name, cond in windows.items()]
     for k, bounds in periods.items():
         inside = _in(d, bounds)
         aggs.append(exact_sum_if(inside, F.col("quantity")).alias(f"units_{k}"))
         aggs.append(F.count_if(inside).alias(f"lines_{k}"))
-        if date_range:
-            aggs.append(F.min(F.when(inside, d)).alias(f"first_{k}"))
-            aggs.append(F.max(F.when(inside, d)).alias(f"last_{k}"))
     for name, cond in windows.items():
         aggs.append(F.count_if(cond).alias(f"{name}_lines"))
     return tagged.groupBy(*grain).agg(*aggs)
@@ -118,14 +113,16 @@ def trailing_seasonal(sales: DataFrame, policy: Policy = DEFAULT_POLICY, recent_
         "recent_sales": (d > F.date_sub(anchor, recent_days)) & (d <= anchor),
     }
     periods = {k: trailing_period(anchor, k, policy.seasonal_period_months) for k in policy.seasonal_years_back}
-    per_key = _window_sums(tagged, KEY, windows, periods, date_range=True)
-
-    # Day span of each period over all keys, from the per-key first and last
-    # dates (one row per key), so the lines are not scanned a second time.
-    span_aggs = [
-        (F.datediff(F.max(f"last_{k}"), F.min(f"first_{k}")) + 1).alias(f"span_{k}") for k in periods
-    ]
-    spans = per_key.agg(F.struct(*span_aggs)).scalar()
+    per_key = _window_sums(tagged, KEY, windows, periods)
+
+    # Day span of each period over all keys: one global aggregate of the sale
+    # dates, combined map-side, computed once and inlined. Taking it from the
+    # per-key rows instead would shuffle every line by key a second time.
+    span_aggs = []
+    for k, bounds in periods.items():
+        inside = _in(d, bounds)
+        span_aggs.append((F.datediff(F.max(F.when(inside, d)), F.min(F.when(inside, d))) + 1).alias(f"span_{k}"))
+    spans = tagged.agg(F.struct(*span_aggs)).scalar()
 
     joined = per_key.withColumns({f"span_{k}": spans[f"span_{k}"] for k in periods})
     rates, present = [], []
