@@ -224,10 +224,11 @@ def model_input(
             F.col("n").cast("double").alias("w"),
             F.col("top").alias("ymax"),
         )
-        horizon_from = s.groupBy(*KEY).agg(F.max("sale_date").alias("origin"))
+        # From the day rows (one per key and sale day), not the lines again.
+        horizon_from = per_day.groupBy(*KEY).agg(F.max("sale_date").alias("origin"))
     elif grain == "daily":
         anchor = bound_values(sales)[1] if origin is None else origin
-        starts = s.groupBy(*KEY).agg(F.min("sale_date").alias("first")).withColumn("anchor", anchor)
+        starts = per_day.groupBy(*KEY).agg(F.min("sale_date").alias("first")).withColumn("anchor", anchor)
         grid = starts.select(*KEY, F.explode(F.sequence("first", "anchor")).alias("ds"))
         totals = per_day.select(*KEY, F.col("sale_date").alias("ds"), F.col("total"))
         hist = (
