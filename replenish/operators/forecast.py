@@ -156,7 +156,9 @@ def order_series(sales: DataFrame) -> DataFrame:
     among lines of the same key, day and quantity, which differ only by file.
     """
     k = list(KEY)
-    days = sales.groupBy(*k, "sale_date").agg(F.count(F.lit(1)).alias("n_day"))
+    qtys = sales.groupBy(*k, "sale_date", "quantity").agg(F.count(F.lit(1)).alias("n_qty"))
+    # Lines per day are summed from the (day, quantity) counts, not the lines.
+    days = qtys.groupBy(*k, "sale_date").agg(F.sum("n_qty").alias("n_day"))
     days = days.withColumn(
         "day_offset",
         F.coalesce(
@@ -164,7 +166,6 @@ def order_series(sales: DataFrame) -> DataFrame:
             F.lit(0),
         ),
     )
-    qtys = sales.groupBy(*k, "sale_date", "quantity").agg(F.count(F.lit(1)).alias("n_qty"))
     qtys = qtys.withColumn(
         "qty_offset",
         F.coalesce(
