@@ -55,7 +55,6 @@ def exact_sum_if(cond: Column, c: Column | str) -> Column:
 # two 30-bit halves so that each half's sum converts to a double exactly.
 _FRACTION_SCALE = float(2**60)
 _HALF_BITS = 30
-_INTEGRAL_FROM = float(2**52)
 
 
 def exact_double_sum(c: Column | str) -> Column:
@@ -64,19 +63,19 @@ def exact_double_sum(c: Column | str) -> Column:
     gathered in one place).
 
     Null and NaN are skipped; any +inf gives inf, any -inf gives -inf, both give
-    NaN. Finite values are split into whole parts and fractions of 2**-60, both
-    summed exactly as decimals; a value of 1e38 or more is an overflow error.
-    Null when there is nothing to sum."""
+    NaN. Finite values are split into whole parts and fractions counted in
+    2**-60, and both are summed exactly as ``bigint`` (the fast primitive path).
+    A value or a total of 2**63 or more is an overflow error (ANSI mode), never
+    a wrong sum. Null when there is nothing to sum."""
     x = _col(c)
     inf = float("inf")
     finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(inf)), x)
-    whole = F.when(F.abs(finite) >= F.lit(_INTEGRAL_FROM), finite).otherwise(F.floor(finite).cast("double"))
-    units = F.rint((finite - whole) * F.lit(_FRACTION_SCALE)).cast("bigint")
+    whole = F.floor(finite)
+    units = F.rint((finite - whole.cast("double")) * F.lit(_FRACTION_SCALE)).cast("bigint")
     high = F.shiftright(units, _HALF_BITS)
     low = units.bitwiseAND(F.lit((1 << _HALF_BITS) - 1))
-    total = F.sum(whole.cast("decimal(38,0)")).cast("double") + (
-        F.sum(high.cast("decimal(20,0)")).cast("double") * F.lit(2.0**-_HALF_BITS)
-        + F.sum(low.cast("decimal(20,0)")).cast("double") * F.lit(_FRACTION_SCALE**-1)
+    total = F.sum(whole).cast("double") + (
+        F.sum(high).cast("double") * F.lit(2.0**-_HALF_BITS) + F.sum(low).cast("double") * F.lit(_FRACTION_SCALE**-1)
     )
     pos = F.count_if(x == F.lit(inf)) > 0
     neg = F.count_if(x == F.lit(-inf)) > 0

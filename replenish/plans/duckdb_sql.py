@@ -70,10 +70,10 @@ def _double_sum(x: str) -> str:
     """Exact sum of doubles: whole parts plus fractions counted in 2**-60,
     split in two 30-bit halves; +inf and -inf as in IEEE arithmetic."""
     fin = f"(CASE WHEN isfinite({x}) THEN {x} END)"
-    whole = f"(CASE WHEN abs({fin}) >= 4503599627370496.0 THEN {fin} ELSE floor({fin}) END)"
+    whole = f"floor({fin})"
     units = f"CAST(round_even(({fin} - {whole}) * 1152921504606846976.0, 0) AS BIGINT)"
     total = (
-        f"(SUM(CAST({whole} AS DECIMAL(38,0)))::DOUBLE + (SUM({units} >> 30)::DOUBLE * 9.313225746154785e-10"
+        f"(SUM(CAST({whole} AS BIGINT))::DOUBLE + (SUM({units} >> 30)::DOUBLE * 9.313225746154785e-10"
         f" + SUM({units} & 1073741823)::DOUBLE * 8.673617379884035e-19))"
     )
     pos = f"count(*) FILTER (WHERE {x} = 'inf'::DOUBLE) > 0"
