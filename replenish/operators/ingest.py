@@ -142,7 +142,14 @@ def ingest_rejects(vouchers: DataFrame) -> DataFrame:
         F.col("voucher_date").alias("raw_value"),
     )
 
-    lines = voucher_entries(vouchers).where(F.col("sale_date").isNotNull())
+    # Only the quantity text of each entry is exploded, so the scan reads no
+    # item names or locations for this pass.
+    lines = vouchers.select(
+        _optional(vouchers, "voucher_id", "bigint").alias("voucher_id"),
+        "source_file",
+        voucher_date("voucher_date").alias("sale_date"),
+        F.posexplode(F.col("entries.actual_qty")).alias("pos", "actual_qty"),
+    ).where(F.col("sale_date").isNotNull()).withColumn("entry", (F.col("pos") + 1).cast("int"))
     raw = F.col("actual_qty")
     qty = sales_quantity(raw)
     first_at = F.regexp_instr(raw, F.lit(UNSIGNED_NUMBER))
