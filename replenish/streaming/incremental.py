@@ -28,13 +28,25 @@ from replenish.sources.xml_exports import scan_sales_xml, select_sales_files
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Files per micro-batch. A backlog (the first run over a full landing folder)
+# is loaded in several bounded batches, each committed to the checkpoint, so a
+# failure repeats at most one batch and each ledger write touches at most this
+# many file partitions.
+MAX_FILES_PER_BATCH = 1000
 
-def export_file_stream(spark: SparkSession, landing_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+
+def export_file_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
+) -> DataFrame:
     """Streaming frame of new export files: ``file_name`` and ``content``."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", policy.sales_file_glob)
+        .option("maxFilesPerTrigger", str(max_files_per_batch))
         .load(landing_dir)
     )
     return files.select(F.regexp_extract("path", r"[^/]*$", 0).alias("file_name"), "content")
@@ -56,11 +68,13 @@ def start_incremental_ingest(
     policy: Policy = DEFAULT_POLICY,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Starts the ingest stream. With ``available_now`` it loads every file not yet
-    processed and stops; otherwise it polls the folder at ``processing_time``."""
+    processed, in batches of at most ``max_files_per_batch`` files, and stops;
+    otherwise it polls the folder at ``processing_time``."""
     writer = (
-        export_file_stream(spark, landing_dir, policy)
+        export_file_stream(spark, landing_dir, policy, max_files_per_batch)
         .writeStream.foreachBatch(lambda df, _epoch: load_batch(df, ledger_path, policy))
         .option("checkpointLocation", checkpoint_path)
     )
@@ -77,9 +91,12 @@ def run_until_caught_up(
     ledger_path: str,
     checkpoint_path: str,
     policy: Policy = DEFAULT_POLICY,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> None:
     """Loads every file that arrived since the last run, then returns."""
-    query = start_incremental_ingest(spark, landing_dir, ledger_path, checkpoint_path, policy, available_now=True)
+    query = start_incremental_ingest(
+        spark, landing_dir, ledger_path, checkpoint_path, policy, True, None, max_files_per_batch
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
