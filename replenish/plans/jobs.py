@@ -32,7 +32,7 @@ from replenish.plans.ledger import high_water_mark, ledger_batch, ledger_scan, r
 from replenish.plans.orders import read_orders_csv, write_orders_csv
 from replenish.plans.workspace import Workspace
 from replenish.sources import tables
-from replenish.sources.xml_exports import file_report, scan_sales_xml
+from replenish.sources.xml_exports import file_report, parsed_exports, report_of, scan_sales_xml, vouchers_of
 
 
 def _lines(spark: SparkSession, root: str, signed: bool = False, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -86,11 +86,13 @@ def ingest_files_to_ledger(spark: SparkSession, root: str, policy: Policy = DEFA
     """Raw export files → ledger, tolerating damaged files, plus a per-file report
     of encodings, vouchers found, corrupt vouchers and cut-off or unreadable files."""
     ws = Workspace.new(spark, "ingest_sales_files")
-    files = tables.sales_files(spark, root)
-    ws.save(file_report(files, policy.sales_file_glob), "file_report")
-    vouchers = scan_sales_xml(files, policy.sales_file_glob)
+    # Each file is decoded and parsed once; the report and the ledger both read
+    # the written result.
+    parsed = ws.save(parsed_exports(tables.sales_files(spark, root), policy.sales_file_glob), "parsed_exports")
+    ws.save(report_of(parsed), "file_report")
+    vouchers = vouchers_of(parsed)
     lines = ingest_lines(vouchers, policy=policy)
-    write_ledger(ledger_batch(lines, vouchers), ws.path("ledger"))
+    write_ledger(ledger_batch(lines, parsed), ws.path("ledger"))
     return ws
 
 
