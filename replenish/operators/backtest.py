@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
-from replenish.functions.numeric import exact_sum
+from replenish.functions.numeric import exact_double_sum, exact_sum
 from replenish.operators.croston import croston_rates, horizon_sum
 from replenish.operators.features import KEY, bound_values
-from replenish.operators.forecast import FIT, NO_SALES, forecast_routing, ordered_sum
+from replenish.operators.forecast import FIT, NO_SALES, forecast_routing
 from replenish.operators.seasonal import FIT_FAILED, forecast_seasonal_daily
 
 SEASONAL = "seasonal"
@@ -61,7 +61,7 @@ def forecast_backtest(
     daily = forecast_seasonal_daily(train, stock, holidays, policy, grain="daily", origin=cutoff, routing=routing)
     seasonal_totals = daily.groupBy(*KEY).agg(
         F.max(F.when(F.col("status") == FIT_FAILED, 1).otherwise(0)).alias("failed"),
-        ordered_sum(F.collect_list(F.greatest(F.col("yhat"), F.lit(0.0)))).alias("total"),
+        exact_double_sum(F.greatest(F.col("yhat"), F.lit(0.0))).alias("total"),
     )
     routed = routing.join(seasonal_totals, list(KEY), "left")
     fitted = (F.col("reason") == FIT) & (F.col("failed") == 0)

@@ -21,12 +21,6 @@ FIT = "fit"
 NO_FORECAST = "no_forecast"
 
 
-def ordered_sum(values: Column) -> Column:
-    """Sum of an array of doubles in ascending order: the same double on every
-    run, whatever order the rows arrived in."""
-    return F.aggregate(F.array_sort(values), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def conform_forecast(forecasts: DataFrame) -> DataFrame:
     """Daily forecast rows with keys in the stock key form; ``yhat`` as given."""
     return forecasts.select(

@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
-from replenish.functions.numeric import exact_sum
+from replenish.functions.numeric import exact_double_sum, exact_sum
 from replenish.operators.features import KEY, bound_values
 from replenish.operators.partitioning import by_series
-from replenish.operators.forecast import FIT, forecast_routing, holiday_calendar, lead_time_total, ordered_sum
+from replenish.operators.forecast import FIT, forecast_routing, holiday_calendar, lead_time_total
 
 FIT_FAILED = "fit_failed"
 
@@ -285,7 +285,7 @@ def forecast_seasonal(
     daily = forecast_seasonal_daily(sales, stock, holidays, policy, grain, routing=routing)
     totals = daily.groupBy(*KEY).agg(
         F.max(F.when(F.col("status") == FIT_FAILED, 1).otherwise(0)).alias("failed"),
-        ordered_sum(F.collect_list(F.greatest(F.col("yhat"), F.lit(0.0)))).alias("total"),
+        exact_double_sum(F.greatest(F.col("yhat"), F.lit(0.0))).alias("total"),
     )
     j = routing.join(totals, list(KEY), "left")
     failed = (F.col("reason") == FIT) & (F.col("failed") == 1)
