@@ -133,3 +133,10 @@ def counted(x: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarra
     if weights is None:
         return x[first], np.diff(np.append(first, len(x)))
     return x[first], np.add.reduceat(weights.astype(np.int64), first)
+
+
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`mix`."""
+    x = (x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))) * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    x = (x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
