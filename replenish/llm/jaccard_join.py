@@ -27,8 +27,8 @@ from replenish.llm.tables import corpus_table
 from replenish.llm.words import counted, distinct, mix, shingles, slices, words_of
 from replenish.plans.workspace import Workspace
 
-#: Hash ranges whose sizes are compared before two sets are.
-PARTS = 16
+#: Largest size kept for a hash range.
+FULL = 255
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def frequent_shingles(docs: DataFrame, rule: JaccardJoin, flush: int = 4_000_000
 def shingle_sets(docs: DataFrame, rule: JaccardJoin, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``(id, n, sum, xor, prefix, parts)`` per document: the size of its set, a
     128-bit signature of the set, the shingles it is indexed under, rarest first,
-    and how many shingles fall into each hash range."""
+    and how many shingles fall into each of about ``n / 4`` equal hash ranges."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,16 +109,17 @@ def shingle_sets(docs: DataFrame, rule: JaccardJoin, frequent: tuple[np.ndarray,
                     docs_of = np.where(common[at] == grams, often[at], 0)
                     if docs_of.any():
                         first = grams[np.argsort(docs_of, kind="stable")]
-                parts = np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=PARTS)
+                bits = max(4, (size // 4).bit_length())
+                parts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
                 total = np.add.reduce(grams) if size else np.uint64(0)
-                rows.append((size, int(total.view(np.int64)), int(np.bitwise_xor.reduce(mix(grams)).view(np.int64)) if size else 0, first[:keep].view(np.int64), parts))
+                rows.append((size, int(total.view(np.int64)), int(np.bitwise_xor.reduce(mix(grams)).view(np.int64)) if size else 0, first[:keep].view(np.int64), np.minimum(parts, FULL).astype(np.uint8).tobytes()))
             size, total, xor, prefix, parts = zip(*rows) if rows else [()] * 5
             yield pa.record_batch(
-                [batch.column("id"), pa.array(size, pa.int64()), pa.array(total, pa.int64()), pa.array(xor, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))],
+                [batch.column("id"), pa.array(size, pa.int64()), pa.array(total, pa.int64()), pa.array(xor, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(parts, pa.binary())],
                 names=["id", "n", "sum", "xor", "prefix", "parts"],
             )
 
-    return docs.select("id", "text").mapInArrow(describe, "id long, n long, sum long, xor long, prefix array<long>, parts array<int>")
+    return docs.select("id", "text").mapInArrow(describe, "id long, n long, sum long, xor long, prefix array<long>, parts binary")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -129,18 +130,31 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return left * (100 + percent) >= percent * (n + m)
 
 
+def _may_be_similar(x: bytes, y: bytes, percent: int) -> bool:
+    """Suffix filter: sets differ in at least as many shingles as the sizes of their hash ranges do."""
+    p, q = sorted((np.frombuffer(x, np.uint8).astype(np.int64), np.frombuffer(y, np.uint8).astype(np.int64)), key=len)
+    if max(p.max(), q.max()) == FULL:
+        return True
+    differ = np.abs(p - q.reshape(len(p), -1).sum(axis=1)).sum()
+    return bool(differ * (100 + percent) <= (100 - percent) * (p.sum() + q.sum()))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: JaccardJoin) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough, compared exactly.
 
     Sets whose sizes by hash range differ too much are told apart without
     their texts (a suffix filter); only texts of the remaining pairs are read."""
-    shape = sets.select("id", "n", "parts")
-    apart = F.aggregate(F.zip_with("x.parts", "y.parts", lambda p, q: F.abs(p - q)), F.lit(0).cast("long"), lambda s, d: s + d)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shapes = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array([_may_be_similar(x, y, rule.percent) for x, y in shapes], pa.bool_()))
+
     pairs = (
-        pairs.join(shape.alias("x"), F.col("a") == F.col("x.id"))
-        .join(shape.alias("y"), F.col("b") == F.col("y.id"))
-        .where(apart * (100 + rule.percent) <= (100 - rule.percent) * (F.col("x.n") + F.col("y.n")))
-        .select("a", "b")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("parts").alias("x")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("parts").alias("y")), "b")
+        .select("a", "b", "x", "y")
+        .mapInArrow(filtered, "a long, b long")
     )
     pairs = Workspace.new(docs.sparkSession, "pairs").save(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -170,9 +184,9 @@ def jaccard_groups(docs: DataFrame, rule: JaccardJoin = JaccardJoin(), id_column
 
     ``component_id`` is the least id that a document reaches over links, its own
     included. A null or empty text, or one of blanks, has an empty set and no
-    links. A text with fewer words than a shingle is one shingle. Rows with a
-    repeated id stay separate rows; where their texts differ, the id reaches
-    what either text does not only through the first row of each set. A null id
+    links. A text with fewer words than a shingle is one shingle. Rows that
+    repeat an id stay separate rows; ids should be unique, and where one stands
+    for different texts, either of them is compared. A null id
     keeps its row with a null component. Other columns are ignored, whatever
     their names."""
     spark = docs.sparkSession
@@ -184,15 +198,18 @@ def jaccard_groups(docs: DataFrame, rule: JaccardJoin = JaccardJoin(), id_column
     classes = work.save(classes, "classes")
 
     index = classes.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
-    shared = index.groupBy("gram").agg(F.count("*").alias("classes"), F.min(F.struct("at", "n", "id")).alias("centre")).where("classes > 1")
-    index = work.save(index.join(shared.drop("classes"), "gram"), "index")
+    index = work.save(index.join(index.groupBy("gram").count().where("count > 1"), "gram", "left_semi"), "index")
 
-    near_centre = index.alias("x").select("*", F.struct("centre.*").alias("y")).where("id <> centre.id").where(_may_link("x", "y", rule.percent))
-    tried = work.save(near_centre.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct(), "tried")
+    centres = index.groupBy("gram").agg(F.min(F.struct("at", "n", "id")).alias("y")).select("gram", "y.*")
+    tried = (
+        index.alias("x").join(centres.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") != F.col("y.id")) & _may_link("x", "y", rule.percent))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    )
+    tried = work.save(tried.distinct(), "tried")
     links = work.save(_verified(tried, classes, docs, rule), "links-to-centres")
     group = connected_components(links, work, "first").withColumnRenamed("component", "part")
 
-    parted = index.drop("centre").join(group, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    parted = index.join(group, "id", "left").withColumn("part", F.coalesce("part", "id"))
     by_part = parted.groupBy("gram", "part").count().groupBy("gram").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("count", "part")).alias("main")).where("parts > 1")
     parted = work.save(parted.join(by_part.drop("parts"), "gram"), "parted")
     apart = (
