@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replenish.llm.components import connected_components
@@ -29,6 +29,8 @@ from replenish.plans.workspace import Workspace
 
 #: Largest size kept for a hash range.
 FULL = 255
+#: Prefix shingles before each that are looked at for an earlier meeting of the same pair.
+EARLIER = 8
 
 
 @dataclass(frozen=True)
@@ -209,12 +211,15 @@ def jaccard_groups(docs: DataFrame, rule: JaccardJoin = JaccardJoin(), id_column
     links = work.save(_verified(tried, classes, docs, rule), "links-to-centres")
     group = connected_components(links, work, "first").withColumnRenamed("component", "part")
 
-    parted = index.join(group, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    # A pair usually shares many shingles of its prefixes. One row for it will do, the first;
+    # most others have a shared one among the few before them.
+    earlier = F.collect_list("gram").over(Window.partitionBy("id").orderBy("at").rowsBetween(-EARLIER, -1))
+    parted = index.join(group, "id", "left").withColumns({"part": F.coalesce("part", "id"), "earlier": earlier})
     by_part = parted.groupBy("gram", "part").count().groupBy("gram").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("count", "part")).alias("main")).where("parts > 1")
     parted = work.save(parted.join(by_part.drop("parts"), "gram"), "parted")
     apart = (
         parted.where("part <> main").alias("x")
-        .join(parted.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part")) & _may_link("x", "y", rule.percent) & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
+        .join(parted.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part")) & _may_link("x", "y", rule.percent) & ~F.arrays_overlap("x.earlier", "y.earlier") & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
