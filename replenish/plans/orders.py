@@ -16,7 +16,7 @@ def write_orders_csv(order: DataFrame, path: str) -> None:
     Rows are sorted by category, then product; doubles get exactly two decimals
     after half-even rounding, integers are written as they are.
 
-    An order has at most one row per product, so one writer task is enough."""
+    An order has at most one row per product, so one writer task is enough; it also sorts, which fixes the order of the lines."""
     cols = []
     for f in order.schema.fields:
         if isinstance(f.dataType, DoubleType):
@@ -24,9 +24,9 @@ def write_orders_csv(order: DataFrame, path: str) -> None:
         else:
             cols.append(F.col(f.name).cast("string").alias(f.name))
     (
-        order.orderBy("category", "product")
+        order.repartition(1)
+        .sortWithinPartitions("category", "product")
         .select(*cols)
-        .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
