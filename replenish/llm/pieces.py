@@ -28,7 +28,7 @@ BLANK = "▁"
 #: Blanks and the word after them, or the blanks at a text's end.
 STRETCH = re.compile(" *[^ ]+| +")
 #: Stretches whose ids a process keeps at a time.
-KEPT = 400_000
+KEPT = 100_000
 
 
 class Pieces:
@@ -76,7 +76,7 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _loaded(held.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=2 << 20):
                 ids = pieces.encode([t or "" for t in part.column("text").to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, int(offsets[-1]))
