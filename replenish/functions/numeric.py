@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fractional digits kept by exact sums; quantities are parsed from text with
-# at most a few decimals, so one millionth of a unit loses nothing.
+# Quantities are summed in millionths of a unit, so that decimals add up as
+# written, and what a value holds beyond its millionths in units of 2**-56.
 SUM_SCALE = 1_000_000.0
+_REST_SCALE = float(2**56)
+# A quantity from here on (a barcode typed into a quantity field) would soon
+# overflow a sum of millionths.
+_LARGE = float(2**23)
 
 
 def _col(c: Column | str) -> Column:
@@ -31,28 +35,30 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(c * F.lit(factor)) / F.lit(factor)
 
 
-def to_fixed(c: Column | str) -> Column:
-    """Double to an exact fixed-point ``bigint`` count of millionths."""
-    return F.rint(_col(c) * F.lit(SUM_SCALE)).cast("bigint")
-
-
-def from_fixed(c: Column | str) -> Column:
-    return _col(c).cast("double") / F.lit(SUM_SCALE)
-
-
 def exact_sum(c: Column | str) -> Column:
-    """Sum of doubles that does not depend on row or partition order; null over no rows."""
-    return from_fixed(F.sum(to_fixed(c)))
+    """Sum of quantities that does not depend on row or partition order; null over no rows.
+
+    Values of 2**23 and more are added as doubles, exactly as long as they are
+    whole and their total stays under 2**53."""
+    x = _col(c)
+    ordinary = F.abs(x) < F.lit(_LARGE)
+    millionths = F.rint(x * F.lit(SUM_SCALE))
+    rest = F.rint((x - millionths / F.lit(SUM_SCALE)) * F.lit(_REST_SCALE))
+    fixed = F.sum(F.when(ordinary, millionths).cast("bigint"))
+    finer = F.sum(F.when(ordinary, rest).cast("bigint"))
+    small = fixed.cast("double") / F.lit(SUM_SCALE) + finer.cast("double") / F.lit(_REST_SCALE)
+    large = F.sum(F.when(~ordinary, x))
+    return F.coalesce(small + large, small, large)
 
 
 def exact_sum_if(cond: Column, c: Column | str) -> Column:
     """Exact sum over the rows where ``cond`` holds; 0 when there are none."""
-    return from_fixed(F.coalesce(F.sum(F.when(cond, to_fixed(c))), F.lit(0)))
+    return F.coalesce(exact_sum(F.when(cond, _col(c))), F.lit(0.0))
 
 
-# Exact sums of arbitrary doubles split each value into its whole part and a
-# fraction counted in units of 2**-60; the fraction count is split again into
-# two 30-bit halves so that each half's sum converts to a double exactly.
+# Sums of arbitrary doubles split each value into its whole part, a fraction
+# counted in units of 2**-60 and a rest below that; the fraction count is split
+# again into two 30-bit halves so that each half's sum converts to a double exactly.
 _FRACTION_SCALE = float(2**60)
 _HALF_BITS = 30
 
@@ -63,28 +69,20 @@ def exact_double_sum(c: Column | str) -> Column:
     gathered in one place).
 
     Null and NaN are skipped; any +inf gives inf, any -inf gives -inf, both give
-    NaN. Finite values are split into whole parts and fractions counted in
-    2**-60, and both are summed exactly as ``bigint`` (the fast primitive path).
-    A value or a total of 2**63 or more is an overflow error (ANSI mode), never
-    a wrong sum. Null when there is nothing to sum."""
-    x = _col(c)
-    inf = float("inf")
-    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(inf)), x)
-    whole = F.floor(finite)
-    units = F.rint((finite - whole.cast("double")) * F.lit(_FRACTION_SCALE)).cast("bigint")
+    NaN. Whole parts and fractions are summed exactly as ``bigint`` (the fast
+    primitive path). Values of 2**52 and more, and what lies below 2**-60, are
+    added as doubles, so a total keeps its digits however small it is. Null when
+    there is nothing to sum."""
+    x = F.when(~F.isnan(_col(c)), _col(c))
+    split = F.abs(x) < F.lit(float(2**52))
+    whole = F.when(split, x).cast("bigint")
+    fraction = F.when(split, x) - whole.cast("double")
+    units = F.rint(fraction * F.lit(_FRACTION_SCALE)).cast("bigint")
     high = F.shiftright(units, _HALF_BITS)
     low = units.bitwiseAND(F.lit((1 << _HALF_BITS) - 1))
-    total = F.sum(whole).cast("double") + (
-        F.sum(high).cast("double") * F.lit(2.0**-_HALF_BITS) + F.sum(low).cast("double") * F.lit(_FRACTION_SCALE**-1)
-    )
-    pos = F.count_if(x == F.lit(inf)) > 0
-    neg = F.count_if(x == F.lit(-inf)) > 0
-    return (
-        F.when(pos & neg, F.lit(float("nan")))
-        .when(pos, F.lit(inf))
-        .when(neg, F.lit(-inf))
-        .otherwise(total)
-    )
+    rest = F.sum(F.when(split, fraction - units.cast("double") / F.lit(_FRACTION_SCALE)).otherwise(x))
+    parts = F.sum(high).cast("double") * F.lit(2.0**-_HALF_BITS) + (F.sum(low).cast("double") / F.lit(_FRACTION_SCALE) + rest)
+    return F.coalesce(F.sum(whole).cast("double") + parts, rest)
 
 
 def ceil_long(c: Column | str) -> Column:

@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
+from replenish.functions.numeric import exact_sum
 from replenish.functions.text import (
     DIGIT_COMMA,
     UNSIGNED_NUMBER,
     clean_location,
     clean_product,
+    conform_location,
+    conform_product,
     is_blank,
     sales_quantity,
     signed_sales_quantity,
@@ -169,3 +172,73 @@ def ingest_rejects(vouchers: DataFrame) -> DataFrame:
         raw.alias("raw_value"),
     ).where(F.col("reason").isNotNull())
     return bad_dates.unionByName(line_rejects)
+
+
+def conform_sales(sales: DataFrame) -> DataFrame:
+    """Sales lines of a company's own tables (``sale_date, product, location,
+    quantity``) made fit for the features and plans. Names are stripped and put
+    into the case of the ledger's; lines without a product or a location are left
+    out. A missing quantity counts as 0; repeated lines all count."""
+    lines = sales.select(
+        "sale_date",
+        conform_product("product").alias("product"),
+        conform_location("location").alias("location"),
+        F.coalesce(F.nanvl(F.col("quantity").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("quantity"),
+    )
+    return lines.where((F.col("product") != "") & (F.col("location") != ""))
+
+
+def repeated_vouchers(vouchers: DataFrame) -> DataFrame:
+    """One row per voucher that lies in two or more export files, with its contents,
+    the smallest id (``first_id``), its rows (``copies``) and its ``files``. Two rows
+    are the same voucher when type, number, date, party, location and entries are."""
+    same = ["voucher_type", "voucher_number", "voucher_date", "party_name", "cost_centre", "entries"]
+    groups = vouchers.groupBy(*same).agg(
+        F.min("voucher_id").alias("first_id"),
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("source_file").alias("files"),
+    )
+    return groups.where("files > 1")
+
+
+def double_counted_units(repeated: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What each of :func:`repeated_vouchers` adds to the ledger: its own ``units``, and
+    ``extra_units`` for every further file that counts it again."""
+    # Each voucher is ingested as if it were a file of its own.
+    lines = ingest_lines(repeated.withColumn("source_file", F.col("first_id").cast("string")), policy=policy)
+    units = lines.groupBy(F.col("source_file").cast("bigint").alias("first_id")).agg(exact_sum("quantity").alias("units"))
+    total = F.coalesce("units", F.lit(0.0))
+    return repeated.join(units, "first_id", "left").select(
+        "first_id",
+        "voucher_number",
+        voucher_date("voucher_date").alias("sale_date"),
+        "copies",
+        "files",
+        total.alias("units"),
+        (total * (F.col("files") - 1)).alias("extra_units"),
+    )
+
+
+def run_rejects(vouchers: DataFrame, stock_problems: DataFrame) -> DataFrame:
+    """Rejects of raw sales files (``vouchers`` with ``file_id`` and ``position``) and of
+    stock exports in one table, each with its file, voucher and entry."""
+    rejects = ingest_rejects(vouchers.withColumn("voucher_id", F.struct("file_id", "position")))
+    sales = rejects.select(
+        F.lit("sales").alias("kind"),
+        F.col("voucher_id.file_id").alias("file_id"),
+        F.col("source_file").alias("file_name"),
+        F.col("voucher_id.position").alias("voucher"),
+        "entry",
+        "reason",
+        "raw_value",
+    )
+    stock = stock_problems.select(
+        F.lit("stock").alias("kind"),
+        F.col("export_id").alias("file_id"),
+        "file_name",
+        F.lit(None).cast("int").alias("voucher"),
+        F.col("position").alias("entry"),
+        "reason",
+        "raw_value",
+    )
+    return sales.unionByName(stock)

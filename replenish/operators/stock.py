@@ -7,7 +7,7 @@ inside the file is not authoritative.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.functions.numeric import exact_sum
@@ -23,22 +23,21 @@ from replenish.functions.text import (
 )
 
 
-def stock_entries(exports: DataFrame) -> DataFrame:
+def stock_entries(exports: DataFrame, *carried: str) -> DataFrame:
     """One row per (name, quantity) pair, paired by position and cut to the
-    shorter list. A null quantity keeps its place and reads as 0."""
+    shorter list, with the ``carried`` columns of its export. A null quantity
+    keeps its place and reads as 0."""
     n = F.least(F.size("item_names"), F.size("closing_qtys"))
     pairs = F.arrays_zip(
         F.slice("item_names", 1, n).alias("name"),
         F.slice("closing_qtys", 1, n).alias("qty"),
     )
     return exports.select(
-        "export_id",
-        "file_name",
+        *carried,
         location_from_file_name("file_name").alias("location"),
         F.posexplode(pairs).alias("pos", "p"),
     ).select(
-        "export_id",
-        "file_name",
+        *carried,
         "location",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("p.name").alias("raw_name"),
@@ -46,15 +45,33 @@ def stock_entries(exports: DataFrame) -> DataFrame:
     )
 
 
-def load_stock(exports: DataFrame) -> DataFrame:
-    """Current stock per (product, location): entries that share a cleaned key,
-    within or across exports, add up; each is floored at 0 first."""
-    entries = stock_entries(exports).select(
+def load_stock(exports: DataFrame, *per: str) -> DataFrame:
+    """Current stock per (product, location), and per value of the columns ``per``
+    if there are any: entries that share a cleaned key, within or across exports,
+    add up; each is floored at 0 first."""
+    entries = stock_entries(exports, *per).select(
+        *per,
         clean_product("raw_name").alias("product"),
         "location",
         stock_quantity("raw_qty").alias("qty"),
     )
-    return entries.groupBy("product", "location").agg(exact_sum("qty").alias("current_stock"))
+    return entries.groupBy(*per, "product", "location").agg(exact_sum("qty").alias("current_stock"))
+
+
+def stock_history(reports: DataFrame) -> DataFrame:
+    """Stock per (report_date, product, location), read like :func:`load_stock`.
+
+    A report holds until its location's next one, also when that one lists
+    nothing: ``valid_to`` is the day before it, null for the latest report. The
+    stock on a day is the rows reported by then whose ``valid_to`` is null or not
+    before it."""
+    stock = load_stock(reports, "report_date")
+    dates = reports.select(location_from_file_name("file_name").alias("location"), "report_date").distinct()
+    following = F.lead("report_date").over(Window.partitionBy("location").orderBy("report_date"))
+    validity = dates.select("location", "report_date", F.date_sub(following, 1).alias("valid_to"))
+    return stock.join(validity, ["location", "report_date"]).select(
+        "report_date", "product", "location", "current_stock", "valid_to"
+    )
 
 
 def stock_rejects(exports: DataFrame) -> DataFrame:
@@ -71,7 +88,7 @@ def stock_rejects(exports: DataFrame) -> DataFrame:
             "raw_value"
         ),
     )
-    e = stock_entries(exports)
+    e = stock_entries(exports, "export_id", "file_name")
     q = F.col("raw_qty")
 
     def problem(cond, reason, value):

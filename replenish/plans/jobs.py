@@ -25,9 +25,9 @@ from replenish.operators.features import (
     seasonal_avg_monthly,
     seasonal_forward_avg,
 )
-from replenish.operators.ingest import ingest_lines, ingest_rejects
+from replenish.operators.ingest import conform_sales, double_counted_units, ingest_lines, ingest_rejects, repeated_vouchers, run_rejects
 from replenish.operators.seasonal import forecast_seasonal, forecast_seasonal_daily
-from replenish.operators.stock import load_stock, stock_rejects
+from replenish.operators.stock import load_stock, stock_history, stock_rejects
 from replenish.plans.ledger import high_water_mark, ledger_batch, ledger_scan, read_ledger, write_ledger
 from replenish.plans.orders import read_orders_csv, write_orders_csv
 from replenish.plans.workspace import Workspace
@@ -113,6 +113,22 @@ def run_ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     return ingest_rejects(tables.vouchers(spark, root))
 
 
+def run_run_rejects(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Everything that a run over raw sales files and stock exports drops or reads
+    differently than written, written as one table."""
+    ws = Workspace.new(spark, "run_rejects")
+    parsed = ws.save(parsed_exports(tables.sales_files(spark, root), policy.sales_file_glob), "parsed_exports")
+    problems = stock_rejects(tables.stock_exports(spark, root))
+    return ws.save(run_rejects(vouchers_of(parsed, "file_id"), problems), "run_rejects")
+
+
+def run_double_counted_vouchers(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Vouchers that reached the ledger through several export files, and the units
+    they add to sales that never happened."""
+    ws = Workspace.new(spark, "double_counted_vouchers")
+    return double_counted_units(ws.save(repeated_vouchers(tables.vouchers(spark, root)), "repeated"), policy)
+
+
 def run_load_audit(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Loads all vouchers into a new, empty ledger and reports the load."""
     from replenish.plans.audit import load_with_audit
@@ -157,22 +173,29 @@ def run_stock_rejects(spark: SparkSession, root: str) -> DataFrame:
     return stock_rejects(tables.stock_exports(spark, root))
 
 
+def run_stock_exports_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stock per key and report date, with the last day on which each report holds."""
+    return stock_history(tables.stock_history(spark, root))
+
+
 # Features and classes -----------------------------------------------------
 
 
+CLASS_COLUMNS = (*KEY, "annual_sales", "recent_sales", "annualized_recent", "seasonal_avg_monthly", "category", "multiplier")
+
+
 def run_classify_demand(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "classify_demand")
     sales = _materialized_sales(ws, root, policy=policy)
-    c = planning.demand_classes(sales, _stock(spark, root), policy)
-    return c.select(
-        *KEY,
-        "annual_sales",
-        "recent_sales",
-        "annualized_recent",
-        "seasonal_avg_monthly",
-        "category",
-        "multiplier",
-    )
+    return planning.demand_classes(sales, _stock(spark, root), policy).select(*CLASS_COLUMNS)
+
+
+def run_classify_own_sales(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Demand classes from a company's own order tables (``lineitem``, ``part``,
+    ``supplier``, ``nation``) instead of accounting exports."""
+    ws = Workspace.new(spark, "classify_own_sales")
+    sales = ws.save(conform_sales(tables.order_line_sales(spark, root)), "sales_lines")
+    return planning.demand_classes(sales, policy=policy).select(*CLASS_COLUMNS)
 
 
 def run_category_counts(spark: SparkSession, root: str) -> DataFrame:

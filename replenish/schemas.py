@@ -65,6 +65,15 @@ STOCK_EXPORTS = _s(
     ("exported_at", TimestampType()),
 )
 
+STOCK_HISTORY = _s(
+    ("history_id", LongType()),
+    ("file_name", StringType()),
+    ("report_date", DateType()),
+    ("item_names", ArrayType(StringType())),
+    ("closing_qtys", ArrayType(StringType())),
+    ("exported_at", TimestampType()),
+)
+
 PLANNER_FORECASTS = _s(
     ("forecast_id", LongType()),
     ("product", StringType()),
@@ -85,6 +94,7 @@ INPUT_SCHEMAS = {
     "vouchers": VOUCHERS,
     "sales_files": SALES_FILES,
     "stock_exports": STOCK_EXPORTS,
+    "stock_history": STOCK_HISTORY,
     "planner_forecasts": PLANNER_FORECASTS,
     "holidays": HOLIDAYS,
 }

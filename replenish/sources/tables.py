@@ -8,6 +8,7 @@ projections and filters reach the Parquet reader as ``ReadSchema`` and
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replenish.schemas import INPUT_SCHEMAS
 
@@ -56,3 +57,26 @@ def planner_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 def holidays(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "holidays")
+
+
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "stock_history")
+
+
+def order_line_sales(spark: SparkSession, root: str) -> DataFrame:
+    """One sale per order line: its ship day, the part's name as product, the
+    supplier's nation as location, and the quantity."""
+    lines, parts, suppliers, nations = (
+        spark.read.parquet(table_path(root, name)) for name in ("lineitem", "part", "supplier", "nation")
+    )
+    return (
+        lines.join(parts, lines["l_partkey"] == parts["p_partkey"])
+        .join(suppliers, lines["l_suppkey"] == suppliers["s_suppkey"])
+        .join(nations, suppliers["s_nationkey"] == nations["n_nationkey"])
+        .select(
+            F.col("l_shipdate").cast("date").alias("sale_date"),
+            F.col("p_name").alias("product"),
+            F.col("n_name").alias("location"),
+            F.col("l_quantity").alias("quantity"),
+        )
+    )
