@@ -70,6 +70,12 @@ class Policy:
     sales_file_glob: str = "sales*.xml"
     month_days: float = 30.4375
     """Average month length used to turn a period's units into a monthly rate."""
+    changepoint_prior: float = 0.3
+    """Scale of the seasonal model's prior on changes of the trend's slope."""
+    seasonal_prior: float = 1.0
+    """Scale of its prior on yearly and weekly effects; 1 is as large as the trend itself."""
+    holiday_prior: float = 0.8
+    """Scale of its prior on holiday effects."""
     croston_alphas: tuple[int, int] = (10, 30)
     """Smoothing constants searched by Croston, in hundredths, inclusive."""
     dedup_columns: tuple[str, ...] = field(

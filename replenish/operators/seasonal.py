@@ -4,19 +4,19 @@ Scale", The American Statistician 72(1), 2018.
     y(t) = trend(t) × (1 + X(t)·β)
 
 The trend is piecewise linear with up to 25 changepoints in the first 80% of
-the history and a Laplace prior (scale 0.3) on the slope changes; ``X`` holds
-yearly Fourier terms of order 10, weekly terms of order 3 and one indicator per
-holiday and day of its window, with normal priors (10 for seasonality, 0.8 for
-holidays). Time is scaled to 0..1 and ``y`` is divided by its maximum. The MAP
-fit alternates two penalised weighted least-squares solves (trend, reweighted
-for the Laplace prior; then β) for a bounded number of rounds.
+the history and a Laplace prior on the slope changes; ``X`` holds yearly Fourier
+terms of order 10, weekly terms of order 3 and one indicator per holiday and day
+of its window, with normal priors. Time is scaled to 0..1 and ``y`` is divided by
+its maximum. The trend is fitted first and the effects then relative to it. Fitted
+together, they are not told apart on sparse series: effects near zero on the many
+empty days let the trend grow without bound.
 
 Spark does the data work: routing, per-day aggregation, the holiday join and
 the forecast horizon are DataFrame operations, and each series is fitted in a
 ``groupBy(...).applyInPandas`` task. A series reaches its task as one row per
-day (count, sum and maximum of that day's lines), so its size is bounded by the
-calendar, not by how busy the product is; weighted least squares on daily
-means with line counts as weights gives the same fit as one row per line.
+day (count, mean, maximum and squared deviations of that day's lines), so its size
+is bounded by the calendar, not by how busy the product is, and the fit is the same
+as with one row per line.
 """
 
 from __future__ import annotations
@@ -34,21 +34,17 @@ from replenish.operators.forecast import FIT, forecast_routing, holiday_calendar
 
 FIT_FAILED = "fit_failed"
 
-# Model settings: changepoint and holiday prior scales, seasonal prior scale,
-# number and range of changepoints, and Fourier orders with their periods.
-CHANGEPOINT_PRIOR = 0.3
-HOLIDAY_PRIOR = 0.8
-SEASONAL_PRIOR = 10.0
+# Number and range of changepoints, scale of the normal prior on the trend's offset
+# and slope, and periods of the yearly and weekly terms with their orders.
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
+TREND_PRIOR = 5.0
 YEARLY = (365.25, 10)
 WEEKLY = (7.0, 3)
-MAX_ROUNDS = 25
-MIN_DAYS_PER_TERM = 4
 NOISE_FLOOR = 1e-4
-# A daily-total forecast may be at most this many times the key's largest total
-# over any window of the horizon's length; a larger one is a failed fit.
-DAILY_GROWTH_CAP = 2.0
+# The trend is solved again with new weights until it moves by less than this.
+TOLERANCE = 1e-4
+MAX_ROUNDS = 2000
 
 OUTPUT_SCHEMA = "product string, location string, ds date, yhat double, status string"
 
@@ -64,25 +60,35 @@ def _trend_design(t: np.ndarray, changepoints: np.ndarray) -> np.ndarray:
     return np.hstack([np.ones((len(t), 1)), t[:, None], hinge])
 
 
-def _solve(a: np.ndarray, b: np.ndarray, w: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+def _fit_trend(a: np.ndarray, y: np.ndarray, w: np.ndarray, noise: float, changepoint_prior: float) -> np.ndarray:
+    """Penalised least squares, reweighted until it settles on the Laplace prior's optimum."""
     aw = a * w[:, None]
-    lhs = a.T @ aw + np.diag(penalty)
-    return np.linalg.lstsq(lhs, aw.T @ b, rcond=None)[0]
+    lhs, rhs = a.T @ aw, aw.T @ y
+    theta = np.zeros(a.shape[1])
+    for _ in range(MAX_ROUNDS):
+        slopes = changepoint_prior * np.sqrt(theta[2:] ** 2 + 1e-6)
+        new = np.linalg.solve(lhs + noise * np.diag(np.concatenate([np.full(2, TREND_PRIOR**-2), 1.0 / slopes])), rhs)
+        if np.max(np.abs(new - theta)) < TOLERANCE:
+            return new
+        theta = new
+    raise ValueError("the trend does not settle")
 
 
 def fit_series(
     days: np.ndarray,
     y: np.ndarray,
     w: np.ndarray,
+    within: np.ndarray,
     scale: float,
     holidays: np.ndarray,
     future_days: np.ndarray,
     future_holidays: np.ndarray,
-    n_holiday_cols: int,
+    policy: Policy = DEFAULT_POLICY,
 ) -> np.ndarray:
-    """MAP fit on history (``days`` as day numbers, ``y`` the per-day mean, ``w``
-    the number of observations) and prediction on ``future_days``. Returns the
-    predictions, or raises ``ValueError`` when the series cannot be fitted."""
+    """Fits the history (``days`` as day numbers, ``y`` the per-day mean, ``w`` the
+    number of observations, ``within`` the sum of their squared deviations from the
+    mean) and predicts ``future_days``. Raises ``ValueError`` when the series cannot
+    be fitted."""
     if scale <= 0:
         return np.zeros(len(future_days))
     t0, span = days.min(), days.max() - days.min()
@@ -90,105 +96,61 @@ def fit_series(
         raise ValueError("all observations on one day")
     ys = y / scale
     t = (days - t0) / span
-    tf = (future_days - t0) / span
     hist_t = np.unique(t[t <= CHANGEPOINT_RANGE])
     n_cp = int(min(MAX_CHANGEPOINTS, max(len(hist_t) - 1, 0)))
     cps = np.quantile(hist_t, np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp > 0 else np.array([])
-    a, af = _trend_design(t, cps), _trend_design(tf, cps)
-    n_days = len(np.unique(days))
-    blocks, fblocks = [], []
-    for period, order in (YEARLY, WEEKLY):
-        # A cycle enters only when the history covers two of them, and its order
-        # is cut so that every term has at least four observation days.
-        usable = min(order, n_days // (2 * MIN_DAYS_PER_TERM))
-        if span >= 2 * period and usable > 0:
-            blocks.append(_fourier(days, period, usable))
-            fblocks.append(_fourier(future_days, period, usable))
-    x = np.hstack(blocks + [holidays]) if blocks else holidays
-    xf = np.hstack(fblocks + [future_holidays]) if fblocks else future_holidays
-    n_seasonal = x.shape[1] - n_holiday_cols
-    prior = np.concatenate([np.full(n_seasonal, SEASONAL_PRIOR), np.full(n_holiday_cols, HOLIDAY_PRIOR)])
-    beta = np.zeros(x.shape[1])
-    theta = np.zeros(a.shape[1])
-    # Noise variance of the scaled series around its mean, held fixed so that a
-    # closer fit does not weaken the priors in the next round.
-    sigma2 = max(float(np.average((ys - np.average(ys, weights=w)) ** 2, weights=w)), NOISE_FLOOR)
-    for _ in range(MAX_ROUNDS):
-        m = 1.0 + x @ beta
-        m = np.where(np.abs(m) < 1e-3, 1e-3, m)
-        delta = np.abs(theta[2:])
-        pen_t = np.concatenate([[1e-9, 1e-9], sigma2 / CHANGEPOINT_PRIOR / np.maximum(delta, 1e-3)])
-        new_theta = _solve(a, ys / m, w * m * m, pen_t)
-        g = a @ new_theta
-        g_safe = np.where(np.abs(g) < 1e-6, 1e-6, g)
-        if x.shape[1]:
-            new_beta = _solve(x, ys / g_safe - 1.0, w * g_safe * g_safe, sigma2 / prior**2)
-        else:
-            new_beta = beta
-        done = np.allclose(new_theta, theta, atol=1e-7) and np.allclose(new_beta, beta, atol=1e-7)
-        theta, beta = new_theta, new_beta
-        if done:
-            break
-    pred = scale * (af @ theta) * (1.0 + xf @ beta)
+    noise = (np.sum(w * (ys - np.average(ys, weights=w)) ** 2) + np.sum(within) / scale**2) / np.sum(w)
+    noise = max(float(noise), NOISE_FLOOR)
+    theta = _fit_trend(_trend_design(t, cps), ys, w, noise, policy.changepoint_prior)
+
+    trend = lambda at: np.maximum(_trend_design((at - t0) / span, cps) @ theta, 0.0)
+    effects = lambda at, special: np.hstack([_fourier(at, *YEARLY), _fourier(at, *WEEKLY), special])
+    g = trend(days)
+    x = effects(days, holidays) * g[:, None]
+    prior = np.full(x.shape[1], policy.seasonal_prior)
+    prior[x.shape[1] - holidays.shape[1] :] = policy.holiday_prior
+    xw = x * w[:, None]
+    beta = np.linalg.solve(x.T @ xw + np.diag(noise / prior**2), xw.T @ (ys - g))
+    pred = scale * trend(future_days) * (1.0 + effects(future_days, future_holidays) @ beta)
     if not np.all(np.isfinite(pred)):
         raise ValueError("prediction is not finite")
     return pred
 
 
-def peak_window_total(days: np.ndarray, totals: np.ndarray, width: int) -> float:
-    """Largest sum of daily totals over any ``width`` consecutive calendar days."""
-    if len(days) == 0:
-        return 0.0
-    start = int(days.min())
-    dense = np.zeros(int(days.max()) - start + 1)
-    np.add.at(dense, (days - start).astype(np.int64), totals)
-    if len(dense) <= width:
-        return float(dense.sum())
-    run = np.cumsum(np.concatenate([[0.0], dense]))
-    return float(np.max(run[width:] - run[:-width]))
+def _indicators(holidays: pd.Series, names: list[str]) -> np.ndarray:
+    """One row per day and one column per name: 1 where the day has it."""
+    found = holidays.reset_index(drop=True).explode().dropna()
+    found = found[found.isin(names)]
+    out = np.zeros((len(holidays), len(names)))
+    out[found.index.to_numpy(int), pd.Index(names).get_indexer(found)] = 1.0
+    return out
 
 
-def _fit_group(pdf: pd.DataFrame, growth_cap: float | None = None) -> pd.DataFrame:
-    """Fits one series. With ``growth_cap``, a fit whose horizon total (days
-    floored at 0) exceeds ``growth_cap`` times the most the key ever sold in a
-    window of the horizon's length is rejected as failed: on sparse daily totals
-    the multiplicative terms can fall to zero on the many empty days, freeing the
-    trend to run away outside the history."""
+def _fit_group(pdf: pd.DataFrame, policy: Policy = DEFAULT_POLICY) -> pd.DataFrame:
+    """Fits one series and predicts its future rows."""
     pdf = pdf.sort_values(["is_future", "day", "y"], kind="mergesort")
     hist, fut = pdf[~pdf["is_future"]], pdf[pdf["is_future"]]
-    product, location = pdf["product"].iloc[0], pdf["location"].iloc[0]
-    names = sorted({n for arr in hist["holidays"] for n in (arr if arr is not None else [])})
-    index = {n: i for i, n in enumerate(names)}
-
-    def onehot(col: pd.Series) -> np.ndarray:
-        out = np.zeros((len(col), len(names)))
-        for r, arr in enumerate(col):
-            for n in arr if arr is not None else []:
-                if n in index:
-                    out[r, index[n]] = 1.0
-        return out
-
+    names = sorted(hist["holidays"].explode().dropna().unique())
     status = FIT
     try:
         yhat = fit_series(
-            hist["day"].to_numpy(float),
-            hist["y"].to_numpy(float),
-            hist["w"].to_numpy(float),
+            *(hist[c].to_numpy(float) for c in ("day", "y", "w", "within")),
             float(hist["ymax"].max()) if len(hist) else 0.0,
-            onehot(hist["holidays"]),
+            _indicators(hist["holidays"], names),
             fut["day"].to_numpy(float),
-            onehot(fut["holidays"]),
-            len(names),
+            _indicators(fut["holidays"], names),
+            policy,
         )
-        if growth_cap is not None:
-            days = hist["day"].to_numpy(float)
-            peak = peak_window_total(days, (hist["y"] * hist["w"]).to_numpy(float), len(fut))
-            if np.maximum(yhat, 0.0).sum() > growth_cap * peak:
-                raise ValueError("forecast far above anything sold in one horizon")
     except (ValueError, np.linalg.LinAlgError):
         yhat, status = np.full(len(fut), np.nan), FIT_FAILED
     return pd.DataFrame(
-        {"product": product, "location": location, "ds": fut["ds"].to_numpy(), "yhat": yhat, "status": status}
+        {
+            "product": pdf["product"].iloc[0],
+            "location": pdf["location"].iloc[0],
+            "ds": fut["ds"].to_numpy(),
+            "yhat": yhat,
+            "status": status,
+        }
     )
 
 
@@ -212,16 +174,21 @@ def model_input(
     up to a cut-off and forecasts the days after it)."""
     routing = forecast_routing(stock, sales, policy) if routing is None else routing
     fit_keys = routing.where(F.col("reason") == FIT).select(*KEY)
-    s = sales.join(fit_keys, list(KEY), "left_semi")
-    per_day = s.groupBy(*KEY, "sale_date").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum("quantity").alias("total"), F.max("quantity").alias("top")
+    # Lines are combined before they are shuffled; the keys then meet one row per day.
+    per_day = sales.groupBy(*KEY, "sale_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        exact_sum("quantity").alias("total"),
+        exact_sum(F.col("quantity") * F.col("quantity")).alias("squares"),
+        F.max("quantity").alias("top"),
     )
+    per_day = per_day.join(fit_keys, list(KEY), "left_semi")
     if grain == "line":
         hist = per_day.select(
             *KEY,
             F.col("sale_date").alias("ds"),
             (F.col("total") / F.col("n")).alias("y"),
             F.col("n").cast("double").alias("w"),
+            F.greatest(F.col("squares") - F.col("total") * F.col("total") / F.col("n"), F.lit(0.0)).alias("within"),
             F.col("top").alias("ymax"),
         )
         # From the day rows (one per key and sale day), not the lines again.
@@ -233,7 +200,7 @@ def model_input(
         totals = per_day.select(*KEY, F.col("sale_date").alias("ds"), F.col("total"))
         hist = (
             grid.join(totals, [*KEY, "ds"], "left")
-            .select(*KEY, "ds", F.coalesce("total", F.lit(0.0)).alias("y"), F.lit(1.0).alias("w"))
+            .select(*KEY, "ds", F.coalesce("total", F.lit(0.0)).alias("y"), F.lit(1.0).alias("w"), F.lit(0.0).alias("within"))
             .withColumn("ymax", F.abs("y"))
         )
         horizon_from = starts.select(*KEY, F.col("anchor").alias("origin"))
@@ -241,7 +208,14 @@ def model_input(
         raise ValueError(f"unknown grain {grain!r}")
     future = horizon_from.select(
         *KEY, F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", policy.lead_time_days))).alias("ds")
-    ).select(*KEY, "ds", F.lit(None).cast("double").alias("y"), F.lit(0.0).alias("w"), F.lit(None).cast("double").alias("ymax"))
+    ).select(
+        *KEY,
+        "ds",
+        F.lit(None).cast("double").alias("y"),
+        F.lit(0.0).alias("w"),
+        F.lit(0.0).alias("within"),
+        F.lit(None).cast("double").alias("ymax"),
+    )
     rows = hist.withColumn("is_future", F.lit(False)).unionByName(future.withColumn("is_future", F.lit(True)))
     cal = holiday_calendar(holidays).select(
         "ds", F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("name")
@@ -265,10 +239,7 @@ def forecast_seasonal_daily(
     """Daily predictions for the lead time of every key routed to a fit, with a
     ``status`` of ``fit`` or ``fit_failed`` (then ``yhat`` is null)."""
     rows = model_input(sales, stock, holidays, policy, grain, origin, routing)
-    # Daily totals are checked against the key's own peak; the line grain predicts
-    # line sizes, which overstate rare sellers by design, so it is not.
-    cap = DAILY_GROWTH_CAP if grain == "daily" else None
-    return by_series(rows, *KEY).groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, cap), OUTPUT_SCHEMA)
+    return by_series(rows, *KEY).groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, policy), OUTPUT_SCHEMA)
 
 
 def forecast_seasonal(

@@ -7,7 +7,7 @@ import datetime as dt
 
 import numpy as np
 
-from replenish.operators.seasonal import fit_series, forecast_seasonal, forecast_seasonal_daily, peak_window_total
+from replenish.operators.seasonal import fit_series, forecast_seasonal, forecast_seasonal_daily
 
 
 def planted(days: np.ndarray, holiday: np.ndarray) -> np.ndarray:
@@ -24,28 +24,25 @@ def test_recovers_trend_weekly_and_holiday():
     y = planted(days, hol[:, 0]) + rng.normal(0, 0.3, len(days))
     future = np.arange(days.max() + 1, days.max() + 1 + 120)
     fhol = np.array([[1.0] if d in hol_days else [0.0] for d in future])
-    pred = fit_series(days, y, np.ones_like(y), float(np.abs(y).max()), hol, future, fhol, 1)
+    pred = fit_series(days, y, np.ones_like(y), np.zeros_like(y), float(np.abs(y).max()), hol, future, fhol)
     truth = planted(future, fhol[:, 0])
     assert np.max(np.abs(pred - truth) / truth) < 0.1
     lifted = fhol[:, 0] == 1
     assert lifted.any() and np.all(pred[lifted] > 1.3 * np.median(pred[~lifted]))
 
 
-def test_line_weights_equal_repeated_rows():
-    days = np.array([0.0, 1.0, 3.0, 7.0, 8.0, 12.0, 15.0, 21.0, 22.0, 30.0])
-    y = np.array([2.0, 3.0, 1.0, 4.0, 2.0, 5.0, 3.0, 2.0, 6.0, 3.0])
-    w = np.array([1.0, 2.0, 1.0, 3.0, 1.0, 1.0, 2.0, 1.0, 1.0, 2.0])
-    empty = np.zeros((len(days), 0))
-    future = np.arange(31.0, 40.0)
-    a = fit_series(days, y, w, 6.0, empty, future, np.zeros((len(future), 0)), 0)
-    rep_days, rep_y = np.repeat(days, w.astype(int)), np.repeat(y, w.astype(int))
-    ones = np.ones_like(rep_y)
-    # Repeated rows of one day share a day, so their weighted mean is the same target.
-    b_days, inv = np.unique(rep_days, return_inverse=True)
-    b_y = np.bincount(inv, rep_y) / np.bincount(inv, ones)
-    b_w = np.bincount(inv, ones)
-    b = fit_series(b_days, b_y, b_w, 6.0, np.zeros((len(b_days), 0)), future, np.zeros((len(future), 0)), 0)
-    assert np.allclose(a, b)
+def test_day_rows_give_the_fit_of_their_lines():
+    rng = np.random.default_rng(5)
+    lines = np.sort(rng.integers(0, 500, 900)).astype(float)
+    sold = rng.integers(1, 9, 900).astype(float)
+    days, at, n = np.unique(lines, return_inverse=True, return_counts=True)
+    mean = np.bincount(at, sold) / n
+    within = np.bincount(at, (sold - mean[at]) ** 2)
+    future = np.arange(500.0, 545.0)
+    none = lambda x: np.zeros((len(x), 0))
+    by_line = fit_series(lines, sold, np.ones(900), np.zeros(900), 8.0, none(lines), future, none(future))
+    by_day = fit_series(days, mean, n.astype(float), within, 8.0, none(days), future, none(future))
+    assert np.allclose(by_line, by_day)
 
 
 def test_one_forecast_per_stocked_key(spark):
@@ -74,36 +71,14 @@ def test_one_forecast_per_stocked_key(spark):
     assert len(daily) == 45 and min(r.ds for r in daily) == d0 + dt.timedelta(400 - 1 - (399 % 3) + 1)
 
 
-def test_peak_window_total_matches_brute_force():
-    rng = np.random.default_rng(3)
-    days = np.sort(rng.choice(np.arange(100, 400), size=60, replace=False)).astype(float)
-    totals = rng.integers(0, 20, size=60).astype(float)
-    by_day = dict(zip(days, totals))
-    for width in (1, 7, 45, 1000):
-        brute = max(
-            sum(by_day.get(float(d), 0.0) for d in range(start, start + width))
-            for start in range(int(days.min()), max(int(days.max()) - width + 2, int(days.min()) + 1))
-        )
-        assert peak_window_total(days, totals, width) == brute
-
-
-def test_runaway_daily_fit_is_rejected():
-    """A made-up sparse series: a few units most weeks and two isolated spikes.
-    A daily-total forecast far above anything sold in one horizon is a failed fit."""
-    import pandas as pd
-
-    from replenish.operators.seasonal import _fit_group
-
-    days = np.arange(19000, 19000 + 800)
-    y = np.where(days % 9 == 0, 1.0, 0.0)
-    y[400], y[780] = 60.0, 55.0
-    hist = pd.DataFrame({"product": "P", "location": "L", "day": days, "y": y, "w": 1.0, "ymax": np.abs(y),
-                         "is_future": False, "holidays": [None] * len(days), "ds": pd.to_datetime(days, unit="D").date})
-    fut_days = np.arange(days.max() + 1, days.max() + 46)
-    fut = pd.DataFrame({"product": "P", "location": "L", "day": fut_days, "y": np.nan, "w": 0.0, "ymax": np.nan,
-                        "is_future": True, "holidays": [None] * 45, "ds": pd.to_datetime(fut_days, unit="D").date})
-    pdf = pd.concat([hist, fut], ignore_index=True)
-    free = _fit_group(pdf.copy())
-    capped = _fit_group(pdf.copy(), growth_cap=1e-9)
-    assert set(capped["status"]) == {"fit_failed"} and capped["yhat"].isna().all()
-    assert len(free) == 45
+def test_sparse_series_do_not_run_away():
+    """Made-up sparse series: a few units now and then, and isolated spikes."""
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        days = np.arange(19000.0, 19000.0 + rng.integers(60, 1500))
+        y = np.where(rng.random(len(days)) < 0.05, rng.integers(1, 4, len(days)), 0).astype(float)
+        y[[0, len(days) // 2, -20]] = 1.0, 60.0, 55.0
+        future = np.arange(days.max() + 1, days.max() + 46)
+        none = lambda x: np.zeros((len(x), 0))
+        pred = fit_series(days, y, np.ones_like(y), np.zeros_like(y), 60.0, none(days), future, none(future))
+        assert np.maximum(pred, 0).sum() < 2 * y.sum()
