@@ -189,7 +189,7 @@ def _repeated(hashes: np.ndarray) -> int:
 
 def judged(texts: pa.Array, model: LineLabeller, rules: QualityRules) -> dict[str, pa.Array]:
     """The counts and the verdict for each text."""
-    words = words_of(texts)
+    words = words_of(texts, lower=False)
     features, n, lines = line_features(words)
     of_text = lambda at: np.diff(np.searchsorted(at, words.offsets))
     letters = np.flatnonzero(~WHITE_SPACE[words.data] & (words.data & 0xC0 != 0x80))

@@ -16,7 +16,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def plain(text):
-    words = [w.translate({i: i + 32 for i in range(65, 91)}) for w in WORD.findall(text or "")]
+    words = WORD.findall(text or "")
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     often = {w for w, n in Counter(windows).items() if n > 1}
     repeated = {j for i, w in enumerate(windows) if w in often for j in range(i, i + 8)}
@@ -27,6 +27,8 @@ def plain(text):
 
 def test_counts_equal_plain_python(spark, sf001):
     texts = [None, "", "\n \n", "a b\na b\na b \nA b", "é|ß <x>\r\n y z", "one two three four five six seven eight nine " * 9, "w " * 100_000]
+    heading = "a heading of eight words above the text"
+    texts.append(f"{heading}\n{heading.upper()}\n" + " ".join(f"w{i}" for i in range(20)))
     texts += [r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("text").limit(300).collect()]
     got = judged(pa.array(texts, pa.string()), ALL_CONTENT, QualityRules())
     assert [list(x) for x in zip(*(got[c].to_pylist() for c in list(got)[:6]))] == [plain(t) for t in texts]
