@@ -9,6 +9,7 @@ in passages that it repeats."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +24,8 @@ from replenish.llm.words import WHITE_SPACE, Words, counted, distinct, shingles,
 SYMBOLS = "#*$%&|<>"
 #: Words in the windows that count as repeated passages.
 WINDOW = 8
-#: Lines that the training sees in one sequence, and sequences at most.
-RUN, MOST_RUNS = 64, 20_000
+#: Lines that the training sees in one sequence.
+RUN = 64
 
 NEW_LINE = np.arange(256) == 0x0A
 _CLASSES = np.array(
@@ -79,11 +80,13 @@ ALL_CONTENT = LineLabeller(np.eye(FEATURES)[0], np.zeros((2, 2)))
 @dataclass(frozen=True)
 class QualityRules:
     """``labelled``: documents that the line labeller learns from, at most.
+    ``runs``: sequences of lines that it reads of each, at most.
     ``least_words`` and ``most_repeated`` (a percentage of words in passages of
     eight words found twice) are the plain rules; ``least_content`` is the share
     of words that must stand in content lines."""
 
     labelled: int = 4000
+    runs: int = 5
     least_words: int = 20
     most_repeated: int = 30
     least_content: float = 0.5
@@ -153,18 +156,31 @@ def fit(features: np.ndarray, mask: np.ndarray, labels: np.ndarray, rounds: int
 def learn(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> LineLabeller:
     """Learns from documents with a ``quality`` label (1 good, 0 bad): the lines of
     a good one are content, those of a bad one boilerplate. At most
-    ``rules.labelled`` of them, chosen by a checksum of the id, are read."""
+    ``rules.labelled`` of them and ``rules.runs`` runs of lines of each, chosen by
+    checksums, are read, so the same data always gives the same labeller."""
     sample = labels.where("quality IS NOT NULL").select("doc_id", "quality").orderBy(F.crc32(F.col("doc_id").cast("string").cast("binary")), "doc_id").limit(rules.labelled)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 features, _, lines = line_features(words_of(part.column("text")))
-                quality = part.column("quality").to_pylist()
-                cuts = [(i, a, min(a + RUN, lines.bounds[i + 1])) for i in range(len(quality)) for a in range(lines.bounds[i], lines.bounds[i + 1], RUN)]
-                yield pa.record_batch({"quality": pa.array([quality[i] for i, _, _ in cuts], pa.int32()), "lines": pa.array([features[a:b].tobytes() for _, a, b in cuts], pa.binary())})
-
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("quality").cast("int")).mapInArrow(runs, "quality int, lines binary").limit(MOST_RUNS).toArrow()
+                ids, quality = part.column("doc_id").to_pylist(), part.column("quality").to_pylist()
+                cuts = []
+                for i, own in enumerate(ids):
+                    begins = range(lines.bounds[i], lines.bounds[i + 1], RUN)
+                    chosen = sorted(range(len(begins)), key=lambda k: (zlib.crc32(f"{own} {k}".encode()), k))[: rules.runs]
+                    cuts += [(i, k, begins[k], min(begins[k] + RUN, lines.bounds[i + 1])) for k in chosen]
+                yield pa.record_batch(
+                    {
+                        "doc_id": pa.array([ids[i] for i, *_ in cuts], pa.int64()),
+                        "run": pa.array([k for _, k, *_ in cuts], pa.int64()),
+                        "quality": pa.array([quality[i] for i, *_ in cuts], pa.int32()),
+                        "lines": pa.array([features[a:b].tobytes() for *_, a, b in cuts], pa.binary()),
+                    }
+                )
+
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("doc_id").cast("long"), "text", F.col("quality").cast("int"))
+    rows = labelled.mapInArrow(runs, "doc_id long, run long, quality int, lines binary").toArrow().sort_by([("doc_id", "ascending"), ("run", "ascending")])
     if not rows.num_rows:
         return ALL_CONTENT
     features, mask = np.zeros((rows.num_rows, RUN, FEATURES)), np.zeros((rows.num_rows, RUN), bool)

@@ -58,3 +58,10 @@ def test_keeps_columns_and_needs_no_labels(spark):
     left = good_documents(docs, ALL_CONTENT)
     assert left.schema == docs.schema and [r.kept for r in left.collect()] == ["a"]
     assert quality_report(docs.limit(0), ALL_CONTENT).count() == 0
+
+
+def test_long_documents_are_sampled_alike_in_any_order(spark):
+    rows = [(i, "\n".join(f"{'A line' if i % 2 else '# 12 |'} {i * j % 7} {'x' * (j % 5)}." for j in range(900)), i % 2) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    one, other = (learn(d.select("doc_id", "text"), docs.select("doc_id", "quality"), QualityRules(runs=2)) for d in (docs.coalesce(1), docs.orderBy(docs.doc_id.desc()).repartition(5)))
+    assert np.array_equal(one.weights, other.weights) and np.array_equal(one.stay, other.stay)
