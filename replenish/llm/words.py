@@ -140,3 +140,16 @@ def unmix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))) * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
     x = (x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
     return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+
+
+def byte_grams(data: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each run of ``n`` bytes, by where it starts."""
+    out = np.empty(max(0, len(data) - n + 1), np.uint64)
+    up, down = (_UP, _DOWN) if n <= BLOCK else (_powers(_BASE, BLOCK + n), _powers(_INVERSE, BLOCK + n))
+    for i in range(0, len(out), BLOCK):
+        part = data[i : min(i + BLOCK, len(out)) + n - 1]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * up[: len(part)], out=total[1:])
+        m = len(part) - n + 1
+        out[i : i + m] = mix((total[n:] - total[:m]) * down[:m])
+    return out
