@@ -35,6 +35,8 @@ from replenish.plans.workspace import Workspace
 
 #: Bytes of the shortest stretch that is removed.
 SIZE = 200
+#: Bytes of text whose anchors are sought at once; the working arrays take some 60 times as much.
+SLICE_BYTES = 2 << 20
 #: Suffixes that a task sorts at once, and about as many as one merges.
 RUN_SUFFIXES = 100_000
 #: An anchor with more places than this is not merged by one task.
@@ -228,7 +230,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, size: int = SIZE) -> DataFr
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE_BYTES):
                 data, offsets = text_bytes(part["text"])
                 _, _, at, text, core = anchors(data, offsets, size)
                 sampled = core % np.uint64(SPLITTER_SHARE) == 0
@@ -252,7 +254,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, size: int = SIZE) -> DataFr
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries: list[tuple] = []
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE_BYTES):
                 data, offsets = text_bytes(part["text"])
                 first, last, at, text, core = anchors(data, offsets, size)
                 raw, ids = data.tobytes(), part["id"].to_pylist()
@@ -312,7 +314,7 @@ def without_repeats(docs: DataFrame, work: Workspace, size: int = SIZE) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE_BYTES):
                 data, offsets = text_bytes(part["text"])
                 edge = np.zeros(len(data) + 1, np.int64)
                 removed = []
