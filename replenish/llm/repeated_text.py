@@ -40,15 +40,14 @@ SLICE_BYTES = 2 << 20
 #: Suffixes that a task sorts at once, and about as many as one merges.
 RUN_SUFFIXES = 100_000
 #: An anchor with more places than this is not merged by one task.
-COMMON = 20_000
+COMMON = 5_000
 #: One anchor in so many, by its hash, helps to choose the splitters, of which there are so many at most.
 SPLITTER_SHARE = 16
 MAX_SPLITTERS = 1000
 #: Leading bytes that decide between which splitters a suffix lies; an anchor has no fewer.
 HEAD = 7
 
-PIECE = "part long, shared binary, ends binary, rest binary, turn binary, text binary, start binary, known binary, spans array<struct<text: long, start: long, end: long>>"
-SPAN = pa.struct([("text", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+PIECE = "part long, shared binary, ends binary, rest binary, turn binary, text binary, start binary, known binary, spans binary"
 
 
 def _reach(size: int) -> int:
@@ -134,16 +133,16 @@ def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
-def _piece(part: int, entries: list[tuple], spans: list[dict]) -> dict:
-    """Front-codes sorted ``(string, turn, text, start, known)``."""
+def _piece(part: int, entries: list[tuple], spans: set[tuple]) -> dict:
+    """Front-codes sorted ``(string, turn, text, start, known)``; ``spans`` go along as they are."""
     shared, rest, before = [], [], b""
     for string, *_ in entries:
         shared.append(_extended(before, string, 0))
         rest.append(string[shared[-1] :])
         before = string
-    _, turn, text, start, known = zip(*entries) if entries else ((),) * 5
-    packed = {"shared": (shared, np.int32), "ends": (np.cumsum([len(r) for r in rest]), np.int64), "turn": (turn, np.int32), "text": (text, np.int64), "start": (start, np.int64), "known": (known, np.int8)}
-    return {"part": part, "rest": b"".join(rest), "spans": spans} | {k: np.array(v, t).tobytes() for k, (v, t) in packed.items()}
+    _, turn, text, start, known = zip(*entries)
+    packed = {"shared": (shared, np.int32), "ends": (np.cumsum([len(r) for r in rest]), np.int64), "turn": (turn, np.int32), "text": (text, np.int64), "start": (start, np.int64), "known": (known, np.int8), "spans": (list(spans), np.int64)}
+    return {"part": part, "rest": b"".join(rest)} | {k: np.array(v, t).tobytes() for k, (v, t) in packed.items()}
 
 
 def _entries(row: dict) -> Iterator[tuple]:
@@ -161,32 +160,27 @@ def _sorted_run(entries: list[tuple], splitters: list[int], parts: int, size: in
     entries one is sent, and all their stretches repeat."""
     entries.sort()
     slots, core = -(-parts // (len(splitters) + 1)), size - _reach(size) + 1
-    kept, spans = [], set()
-    for _, same in groupby(entries, lambda e: e[:3]):
-        same = list(same)
-        hashed, string, turn, text, start = same[0]
-        kept.append((hashed, string, turn, text, start, len(same) > 1))
-        if len(same) > 1:
-            length = size if hashed else len(string)
-            spans.update((e[3], e[4], e[4] + length) for e in same)
-
     def part(entry: tuple) -> int:
         head = int.from_bytes(entry[1][:HEAD], "big")
         if entry[0]:
             return -1 - head % parts
         return bisect_right(splitters, head) * slots + crc32(entry[1][:core]) % slots
 
-    found = [dict(zip(("text", "start", "end"), s)) for s in spans]
-    for to, piece in groupby(sorted(kept, key=part), part):
-        yield _piece(to, [e[1:] for e in piece], found)
-        found = []
-    if found:
-        yield _piece(0, [], found)
+    pieces: dict[int, tuple[list, set]] = {}
+    for _, same in groupby(entries, lambda e: e[:3]):
+        same = list(same)
+        kept, spans = pieces.setdefault(part(same[0]), ([], set()))
+        kept.append((*same[0][1:], len(same) > 1))
+        if len(same) > 1:
+            length = size if same[0][0] else len(same[0][1])
+            spans.update((text, start, start + length) for *_, text, start in same)
+    for to, (kept, spans) in pieces.items():
+        yield _piece(to, kept, spans)
 
 
 def _batches(pieces: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    kinds = [(n, pa.binary()) for n in ("shared", "ends", "rest", "turn", "text", "start", "known")]
-    schema = pa.schema([("part", pa.int64()), *kinds, ("spans", pa.list_(SPAN))])
+    names = ("shared", "ends", "rest", "turn", "text", "start", "known", "spans")
+    schema = pa.schema([("part", pa.int64()), *((name, pa.binary()) for name in names)])
     for piece in pieces:
         yield pa.RecordBatch.from_pylist([piece], schema)
 
@@ -276,7 +270,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, size: int = SIZE) -> DataFr
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        spans = {(s["text"], s["start"], s["end"]) for row in rows for s in row["spans"]}
+        spans: set[tuple] = set()
         hashed, group = key[0].as_py() < 0, []
         core = 8 if hashed else size - _reach(size) + 1
 
@@ -294,8 +288,9 @@ def repeated_spans(docs: DataFrame, work: Workspace, size: int = SIZE) -> DataFr
                 group = []
             group.append(entry)
         settle()
-        text, start, end = zip(*spans) if spans else ((),) * 3
-        return pa.table({"id": pa.array(text, pa.int64()), "start": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64())})
+        sent = [np.frombuffer(row["spans"], np.int64) for row in rows]
+        text, start, end = np.concatenate([*sent, np.array(list(spans), np.int64).ravel()]).reshape(-1, 3).T
+        return pa.table({"id": text, "start": start, "end": end})
 
     spans = pieces.mapInArrow(sort_suffixes, PIECE).groupBy("part").applyInArrow(merge, "id long, start long, end long")
     return spans.distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
