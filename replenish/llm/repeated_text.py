@@ -243,7 +243,8 @@ def repeated_spans(docs: DataFrame, work: Workspace, size: int = SIZE) -> DataFr
     splitters = repeated.agg(F.percentile_approx("head", [i / shares for i in range(1, shares + 1)])).first()[0] or []
     own = found.join(repeated.select("core", (F.col("n") > COMMON).alias("common")), "core")
     own = own.groupBy("id").agg(F.collect_set(F.struct("core", "common")).alias("cores"))
-    pieces = docs.join(own, "id").select("id", "text", F.col("cores.core").alias("core"), F.col("cores.common").alias("common"))
+    # All columns stay, so that Spark deals out the texts once for this and for cutting them.
+    pieces = docs.join(own, "id")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries: list[tuple] = []
@@ -252,7 +253,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, size: int = SIZE) -> DataFr
                 data, offsets = text_bytes(part["text"])
                 first, last, at, text, core = anchors(data, offsets, size)
                 raw, ids = data.tobytes(), part["id"].to_pylist()
-                listed = [dict(zip(c, m)) for c, m in zip(part["core"].to_pylist(), part["common"].to_pylist())]
+                listed = [{c["core"]: c["common"] for c in cores} for cores in part["cores"].to_pylist()]
                 hashes = None
                 for a, b, p, t, c in zip(first.tolist(), last.tolist(), at.tolist(), text.tolist(), core.view(np.int64).tolist()):
                     common = listed[t].get(c)
