@@ -86,8 +86,8 @@ def voucher_entries(vouchers: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(vouchers: DataFrame, signed: bool = False) -> DataFrame:
-    """Valid sales lines before deduplication.
+def valid_lines(vouchers: DataFrame, signed: bool = False) -> DataFrame:
+    """Valid sales lines before deduplication, with the ``voucher_id`` and ``entry`` of each.
 
     A voucher without a strict ``yyyyMMdd`` date contributes nothing. The
     quantity is the first number in ``actual_qty``; unsigned by default, so a
@@ -103,6 +103,8 @@ def sales_lines(vouchers: DataFrame, signed: bool = False) -> DataFrame:
         qty = sales_quantity("actual_qty")
         valid = qty > 0
     return entries.select(
+        "voucher_id",
+        "entry",
         "sale_date",
         clean_product("stock_item_name").alias("product"),
         clean_location("raw_location").alias("location"),
@@ -111,6 +113,21 @@ def sales_lines(vouchers: DataFrame, signed: bool = False) -> DataFrame:
     ).where(valid)
 
 
+def sales_lines(vouchers: DataFrame, signed: bool = False) -> DataFrame:
+    """:func:`valid_lines` with the ledger's columns only."""
+    return valid_lines(vouchers, signed).select(*LINE_COLUMNS)
+
+
+def salvaged_lines(damaged: DataFrame) -> DataFrame:
+    """The valid sales lines among the intact entries of damaged vouchers, by the rules of
+    :func:`sales_lines` but without deduplication: each with its file, the ``number`` of its
+    voucher there (``voucher``) and its own in the voucher (``entry``)."""
+    whole = damaged.withColumn("voucher_id", F.struct("file_id", "number"))
+    return valid_lines(whole).select(
+        "voucher_id.file_id", "source_file", F.col("voucher_id.number").alias("voucher"), "entry", "sale_date", "product", "location", "quantity"
+    )
+
+
 def dedup_sales(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keeps one row per distinct value of the dedup columns (by default date,
     product, location, quantity and file). Spark combines duplicates map-side
@@ -178,12 +195,12 @@ def conform_sales(sales: DataFrame) -> DataFrame:
     """Sales lines of a company's own tables (``sale_date, product, location,
     quantity``) made fit for the features and plans. Names are stripped and put
     into the case of the ledger's; lines without a product or a location are left
-    out. A missing quantity counts as 0; repeated lines all count."""
+    out. A quantity that is missing or no number counts as 0; repeated lines all count."""
     lines = sales.select(
         "sale_date",
         conform_product("product").alias("product"),
         conform_location("location").alias("location"),
-        F.coalesce(F.nanvl(F.col("quantity").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("quantity"),
+        F.coalesce(F.nanvl(F.col("quantity").try_cast("double"), F.lit(0.0)), F.lit(0.0)).alias("quantity"),
     )
     return lines.where((F.col("product") != "") & (F.col("location") != ""))
 

@@ -25,14 +25,14 @@ from replenish.operators.features import (
     seasonal_avg_monthly,
     seasonal_forward_avg,
 )
-from replenish.operators.ingest import conform_sales, double_counted_units, ingest_lines, ingest_rejects, repeated_vouchers, run_rejects
+from replenish.operators.ingest import conform_sales, double_counted_units, ingest_lines, ingest_rejects, repeated_vouchers, run_rejects, salvaged_lines
 from replenish.operators.seasonal import forecast_seasonal, forecast_seasonal_daily
 from replenish.operators.stock import load_stock, stock_history, stock_rejects
 from replenish.plans.ledger import high_water_mark, ledger_batch, ledger_scan, read_ledger, write_ledger
 from replenish.plans.orders import read_orders_csv, write_orders_csv
 from replenish.plans.workspace import Workspace
 from replenish.sources import tables
-from replenish.sources.xml_exports import file_report, parsed_exports, report_of, scan_sales_xml, vouchers_of
+from replenish.sources.xml_exports import damaged_vouchers, file_report, parsed_exports, report_of, scan_sales_xml, vouchers_of
 
 
 def _lines(spark: SparkSession, root: str, signed: bool = False, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -122,6 +122,13 @@ def run_run_rejects(spark: SparkSession, root: str, policy: Policy = DEFAULT_POL
     return ws.save(run_rejects(vouchers_of(parsed, "file_id"), problems), "run_rejects")
 
 
+def run_salvage_vouchers(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The intact sales lines of damaged vouchers in the raw export files, which the
+    ledger leaves out: to be checked and entered by hand."""
+    parsed = parsed_exports(tables.sales_files(spark, root), policy.sales_file_glob)
+    return salvaged_lines(damaged_vouchers(parsed, "file_id"))
+
+
 def run_double_counted_vouchers(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Vouchers that reached the ledger through several export files, and the units
     they add to sales that never happened."""

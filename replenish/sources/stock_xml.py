@@ -6,38 +6,46 @@ quantity (``DSPSTKINFO/DSPCLQTY``). The files are read into the same shape as
 the ``stock_exports`` table (one row per file, names and quantities as parallel
 arrays), so :func:`replenish.operators.stock.load_stock` turns either into stock.
 
-Files are decoded and repaired like sales exports, and elements are picked out
-with regular expressions rather than an XML parser, so a damaged file still
-yields what it holds instead of failing the job. An empty quantity element
-keeps its place in the list (as an empty string, read as 0), so later
-quantities never shift onto the wrong product.
+Elements are picked out with regular expressions rather than an XML parser, so a
+damaged file still yields what it holds instead of failing the job. An empty
+quantity element keeps its place in the list (as an empty string, read as 0), so
+later quantities never shift onto the wrong product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.sources.xml_exports import decode_export, glob_regex, repair_xml
+from replenish.sources.voucher_xml import field_text
+from replenish.sources.xml_exports import decode_export, glob_regex, with_types
 
 # A display name directly inside an account-name element, possibly empty.
-DISPLAY_NAME = r"(?s)<DSPACCNAME>\s*(?:<DSPDISPNAME>(.*?)</DSPDISPNAME>|<DSPDISPNAME\s*/>)"
+DISPLAY_NAME = re.compile(r"(?s)<DSPACCNAME>\s*(?:<DSPDISPNAME>(.*?)</DSPDISPNAME>|<DSPDISPNAME\s*/>)")
 
 # A closing quantity, possibly empty.
-CLOSING_QTY = r"(?s)<DSPCLQTY>(.*?)</DSPCLQTY>|<DSPCLQTY\s*/>"
+CLOSING_QTY = re.compile(r"(?s)<DSPCLQTY>(.*?)</DSPCLQTY>|<DSPCLQTY\s*/>")
+
+COMMENT = re.compile(r"(?s)<!--.*?-->")
 
+HEADER_FIELDS = {"godown_name": "STOCKGODOWNNAME", "from_date": "SVFROMDATE", "to_date": "SVTODATE"}
 
-def _first(text: Column, tag: str) -> Column:
-    """Text of the first ``tag`` element, or null when there is none."""
-    pattern = rf"(?s)<{tag}(?:\s[^>]*)?>(.*?)</{tag}>"
-    return F.when(text.rlike(pattern), unescape(F.regexp_extract(text, pattern, 1)))
+REPORT = pa.schema([*((name, pa.string()) for name in HEADER_FIELDS), ("item_names", pa.list_(pa.string())), ("closing_qtys", pa.list_(pa.string()))])
+REPORT_DDL = "godown_name string, from_date string, to_date string, item_names array<string>, closing_qtys array<string>"
 
 
-def unescape(c: Column) -> Column:
-    """Replaces the five predefined XML entities by their characters."""
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
+def parse_stock_report(text: str) -> dict:
+    """The header fields (None where missing), names and quantities of one report."""
+    text = COMMENT.sub("", text)
+    fields = {name: re.search(rf"(?s)<{tag}(?:\s[^>]*)?>(.*?)</{tag}>", text) for name, tag in HEADER_FIELDS.items()}
+    return {name: found and field_text(found[1]) for name, found in fields.items()} | {
+        "item_names": [field_text(name) for name in DISPLAY_NAME.findall(text)],
+        "closing_qtys": [field_text(qty) for qty in CLOSING_QTY.findall(text)],
+    }
 
 
 def scan_stock_xml(files: DataFrame, glob: str = "*.xml") -> DataFrame:
@@ -45,19 +53,21 @@ def scan_stock_xml(files: DataFrame, glob: str = "*.xml") -> DataFrame:
     file matching ``glob``, in the shape of the ``stock_exports`` table.
     ``export_id`` is a hash of the file name; ``exported_at`` is the file's
     modification time when the frame has one."""
-    text = repair_xml(decode_export(F.col("content")))
     stamp = F.col("modificationTime") if "modificationTime" in files.columns else F.lit(None).cast("timestamp")
-    sel = files.where(F.col("file_name").rlike(glob_regex(glob)))
-    return sel.select(
-        F.xxhash64("file_name").alias("export_id"),
-        "file_name",
-        _first(text, "STOCKGODOWNNAME").alias("godown_name"),
-        _first(text, "SVFROMDATE").alias("from_date"),
-        _first(text, "SVTODATE").alias("to_date"),
-        F.transform(F.regexp_extract_all(text, F.lit(DISPLAY_NAME), 1), unescape).alias("item_names"),
-        F.transform(F.regexp_extract_all(text, F.lit(CLOSING_QTY), 1), unescape).alias("closing_qtys"),
-        stamp.alias("exported_at"),
+    texts = files.where(F.col("file_name").rlike(glob_regex(glob))).select(
+        F.xxhash64("file_name").alias("export_id"), "file_name", stamp.alias("exported_at"), decode_export(F.col("content")).alias("text")
     )
+    carried = texts.columns[:-1]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                file = batch.slice(row, 1)
+                report = pa.RecordBatch.from_pylist([parse_stock_report(file["text"][0].as_py() or "")], REPORT)
+                yield pa.record_batch([file[c] for c in carried] + report.columns, [*carried, *REPORT.names])
+
+    rows = texts.mapInArrow(parse, f"{with_types(texts, carried)}, {REPORT_DDL}")
+    return rows.select("export_id", "file_name", *REPORT.names, "exported_at")
 
 
 def read_stock_files(spark: SparkSession, folder: str, glob: str = "*.xml") -> DataFrame:

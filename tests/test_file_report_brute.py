@@ -8,7 +8,7 @@ import re
 import xml.etree.ElementTree as ET
 
 from replenish.plans import jobs
-from replenish.sources.xml_exports import BARE_AMPERSAND, CONTROL_REFERENCES, VOUCHER_ELEMENT, file_report
+from replenish.sources.xml_exports import file_report
 from tests.test_xml_ingest import FILES, files_frame
 
 
@@ -27,8 +27,8 @@ def expected_report(rows) -> dict:
         if not fnmatch.fnmatchcase(name, "sales*.xml"):
             continue
         encoding, text = decode(bytes(content))
-        text = re.sub(BARE_AMPERSAND, "&amp;", re.sub(CONTROL_REFERENCES, "", text))
-        elements = re.findall(VOUCHER_ELEMENT, text)
+        text = re.sub(r"&(?!\w+;)", "&amp;", re.sub(r"&#[0-8];", "", text))
+        elements = re.findall(r"(?s)<VOUCHER[\s>].*?</VOUCHER>", text)
         starts = len(re.findall(r"<VOUCHER[\s>]", text))
         corrupt = 0
         for e in elements:

@@ -73,3 +73,9 @@ def test_round_trip_of_the_stock_table(spark, sf001):
     expected = {tuple(r) for r in load_stock(table).collect()}
     got = {tuple(r) for r in load_stock(scan_stock_xml(frame)).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_names_with_references(spark):
+    text = stock_file(["X"], [" 5 pcs"]).replace(">X<", ">CAF&#201; &#38; <![CDATA[B & C]]> &lt;D&#4;<")
+    row = scan_stock_xml(spark.createDataFrame([("Shop.xml", text.encode())], "file_name string, content binary")).first()
+    assert row.item_names == ["CAFÉ & B & C <D"] and row.closing_qtys == [" 5 pcs"]
