@@ -1,8 +1,8 @@
 """A sales load with an audit row: what was parsed, what deduplication removed,
 and the ledger's size before and after.
 
-Line counts are observed while the load itself runs (``DataFrame.observe``),
-so the audit costs no extra pass over the parsed lines.
+Parsed lines are counted while the load itself runs (``DataFrame.observe``), so the
+audit costs no extra pass over the vouchers' text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.operators.ingest import dedup_sales, sales_lines
-from replenish.plans.ledger import ledger_batch, read_ledger, write_ledger
+from replenish.plans.file_tables import FileTables
+from replenish.plans.ledger import read_ledger, write_ledger
 from replenish.schemas import LongType, StructField, StructType
 
 AUDIT = StructType(
@@ -36,13 +37,12 @@ def load_with_audit(
 ) -> DataFrame:
     """Loads ``vouchers`` into the ledger at ``ledger_path`` and returns one audit row."""
     before = read_ledger(spark, ledger_path).count()
-    parsed, kept = Observation("parsed"), Observation("kept")
+    parsed = Observation("parsed")
     lines = sales_lines(vouchers, signed=signed).observe(parsed, F.count(F.lit(1)).alias("n"))
-    unique = dedup_sales(lines, policy).observe(kept, F.count(F.lit(1)).alias("n"))
-    write_ledger(ledger_batch(unique, vouchers), ledger_path)
+    load = write_ledger(dedup_sales(lines, policy), vouchers, ledger_path)
     after = read_ledger(spark, ledger_path).count()
     n_parsed = int(parsed.get["n"])
-    n_kept = int(kept.get["n"])
+    n_kept = FileTables(spark, ledger_path).size("lines", load)
     inputs = vouchers.agg(
         F.count_distinct("source_file").cast("bigint").alias("files"),
         F.count(F.lit(1)).cast("bigint").alias("vouchers"),

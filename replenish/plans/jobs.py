@@ -28,7 +28,7 @@ from replenish.operators.features import (
 from replenish.operators.ingest import conform_sales, double_counted_units, ingest_lines, ingest_rejects, repeated_vouchers, run_rejects, salvaged_lines
 from replenish.operators.seasonal import forecast_seasonal, forecast_seasonal_daily
 from replenish.operators.stock import load_stock, stock_history, stock_rejects
-from replenish.plans.ledger import high_water_mark, ledger_batch, ledger_scan, read_ledger, write_ledger
+from replenish.plans.ledger import high_water_mark, ledger_scan, read_ledger, write_ledger
 from replenish.plans.orders import read_orders_csv, write_orders_csv
 from replenish.plans.workspace import Workspace
 from replenish.sources import tables
@@ -55,12 +55,12 @@ def _materialized_sales(ws: Workspace, root: str, signed: bool = False, policy:
 def ingest_to_ledger(
     spark: SparkSession, root: str, signed: bool = False, policy: Policy = DEFAULT_POLICY
 ) -> Workspace:
-    """Vouchers → ledger table (one partition per export file) and, for the
+    """Vouchers → ledger table and, for the
     unsigned ledger, a rejects table, in a new run folder."""
     ws = Workspace.new(spark, "ingest_sales_signed" if signed else "ingest_sales")
     vouchers = tables.vouchers(spark, root)
     lines = ingest_lines(vouchers, signed=signed, policy=policy)
-    write_ledger(ledger_batch(lines, vouchers), ws.path("ledger"))
+    write_ledger(lines, vouchers, ws.path("ledger"))
     if not signed:
         ws.save(ingest_rejects(vouchers), "ingest_rejects")
     return ws
@@ -92,7 +92,7 @@ def ingest_files_to_ledger(spark: SparkSession, root: str, policy: Policy = DEFA
     ws.save(report_of(parsed), "file_report")
     vouchers = vouchers_of(parsed)
     lines = ingest_lines(vouchers, policy=policy)
-    write_ledger(ledger_batch(lines, parsed), ws.path("ledger"))
+    write_ledger(lines, parsed, ws.path("ledger"))
     return ws
 
 
@@ -388,10 +388,10 @@ def run_replenishment(spark: SparkSession, root: str, policy: Policy = DEFAULT_P
     ws = Workspace.new(spark, "replenishment_run")
     ledger = ws.path("ledger")
     vouchers = tables.vouchers(spark, root)
-    write_ledger(ledger_batch(ingest_lines(vouchers, policy=policy), vouchers), ledger)
+    write_ledger(ingest_lines(vouchers, policy=policy), vouchers, ledger)
     files = tables.sales_files(spark, root)
     scanned = scan_sales_xml(files, policy.sales_file_glob)
-    write_ledger(ledger_batch(ingest_lines(scanned, policy=policy), scanned), ledger)
+    write_ledger(ingest_lines(scanned, policy=policy), scanned, ledger)
     sales = read_ledger(spark, ledger)
     stock = ws.save(_stock(spark, root), "stock")
     forecast = ws.save(forecast_seasonal(sales, stock, tables.holidays(spark, root), policy), "forecast")

@@ -1,14 +1,10 @@
-"""The sales ledger: a Parquet table of clean sales lines, partitioned by the
-export file they came from.
+"""The sales ledger: clean sales lines, each with the export file it came from.
 
-Loading a batch overwrites exactly the partitions of the files in the batch
-(dynamic partition overwrite), so loading the same export twice changes
-nothing and a re-export replaces its earlier rows. Every file in the batch also
-gets one marker row with a null date, so a file that no longer has any valid
-line still replaces its old partition; readers skip marker rows. (Marking every
-file, rather than only the empty ones, avoids a second pass over the lines to
-find which files have none.)
-"""
+Loading a batch replaces the lines of the files in the batch, so loading the same
+export twice changes nothing and a re-export replaces its earlier lines, also when it
+no longer has any (see :mod:`replenish.plans.file_tables`). The number of files does
+not depend on how many exports there are, and each holds a range of dates, so a date
+filter skips the others."""
 
 from __future__ import annotations
 
@@ -18,37 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.operators.ingest import LINE_COLUMNS
+from replenish.plans.file_tables import FileTables
 from replenish.schemas import LEDGER
 
+LINES_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER.fields)
 
-def ledger_batch(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Deduplicated lines of one load plus one marker row per file of the batch,
-    all stamped with the load time."""
-    markers = files.select("source_file").distinct().select(
-        F.lit(None).cast("date").alias("sale_date"),
-        F.lit(None).cast("string").alias("product"),
-        F.lit(None).cast("string").alias("location"),
-        F.lit(None).cast("double").alias("quantity"),
-        "source_file",
-    )
-    return lines.select(*LINE_COLUMNS).unionByName(markers).withColumn("loaded_at", F.current_timestamp())
-
-
-def write_ledger(batch: DataFrame, path: str) -> None:
-    """Replaces the partitions of the batch's files in the ledger at ``path``.
 
-    ``rebalance`` lets adaptive execution split a very large file into several
-    tasks and merge small ones, so each partition gets few, well-sized files.
-    Rows are sorted by date inside each file so date filters skip row groups."""
-    (
-        batch.select(*[f.name for f in LEDGER.fields])
-        .hint("rebalance", "source_file")
-        .sortWithinPartitions("source_file", "sale_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(path)
-    )
+def write_ledger(lines: DataFrame, files: DataFrame, path: str) -> str:
+    """Replaces the lines of ``files`` (with a column ``source_file``) in the ledger at
+    ``path`` and returns the load's name."""
+    return FileTables(lines.sparkSession, path).load(files, {"lines": lines.select(*LINE_COLUMNS)}, "sale_date")
 
 
 def read_ledger(
@@ -57,21 +32,14 @@ def read_ledger(
     start_date: dt.date | str | None = None,
     end_date: dt.date | str | None = None,
 ) -> DataFrame:
-    """Ledger rows with ``sale_date`` in the optional inclusive range. A missing
-    or empty ledger reads as an empty frame with the ledger's schema."""
-    try:
-        df = spark.read.schema(LEDGER).parquet(path)
-        df.schema  # resolves the path
-    except Exception as exc:  # a ledger that was never written
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        df = spark.createDataFrame([], LEDGER)
-    df = df.where(F.col("sale_date").isNotNull())
+    """Ledger rows with ``sale_date`` in the optional inclusive range. A ledger
+    without any load reads as an empty frame with the ledger's schema."""
+    df = FileTables(spark, path).read("lines", LINES_DDL)
     if start_date is not None:
         df = df.where(F.col("sale_date") >= F.lit(start_date).cast("date"))
     if end_date is not None:
         df = df.where(F.col("sale_date") <= F.lit(end_date).cast("date"))
-    return df.select(*[f.name for f in LEDGER.fields])
+    return df
 
 
 def ledger_scan(
@@ -88,12 +56,7 @@ def high_water_mark(ledger: DataFrame) -> DataFrame:
     """Latest sale date per source file, plus a row with a null file for the
     whole ledger (a rollup over the file)."""
     return (
-        ledger.where(F.col("sale_date").isNotNull())
-        .rollup("source_file")
+        ledger.rollup("source_file")
         .agg(F.max("sale_date").alias("latest_sale_date"))
         .select("source_file", "latest_sale_date")
     )
-
-
-def ledger_size(spark: SparkSession, path: str) -> int:
-    return read_ledger(spark, path).count()

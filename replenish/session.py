@@ -15,38 +15,21 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Adaptive coalescing aims at one partition per core, but never below this
-    # size. Spark's 1 MB floor merges a small shuffle that fans out into many
-    # output files (a ledger batch writes one file per export file) into a
-    # single task; a lower floor keeps such writes on all cores. Shuffles of
-    # more than cores x 1 MB are unaffected.
+    # size. Spark's floor of 1 MB merges a small shuffle into a single task, however
+    # much work its rows are (fitting a model takes far longer than reading its
+    # series). Shuffles of more than cores x 1 MB are unaffected.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
 
-# Tasks of the job that lists partition folders. The ledger has one folder per
-# export file; Spark's default of one listing task per folder (up to 10,000)
-# spends more time scheduling than listing on a small cluster.
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-SPARK_LISTING_DEFAULT = 10000
-
-
 def build_session(master: str | None = None, app_name: str = "replenish", conf: dict[str, str] | None = None) -> SparkSession:
-    """Returns a session with :data:`DEFAULT_CONF`, overridden by ``conf``.
-
-    Unless set explicitly, partition listing uses two tasks per core (at most
-    Spark's default), so a large cluster keeps the default."""
-    conf = conf or {}
+    """Returns a session with :data:`DEFAULT_CONF`, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **conf}.items():
+    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
-    spark = builder.getOrCreate()
-    sc = spark.sparkContext
-    if LISTING_PARALLELISM not in conf and not sc.getConf().contains(LISTING_PARALLELISM):
-        spark.conf.set(LISTING_PARALLELISM, str(min(SPARK_LISTING_DEFAULT, max(8, 2 * sc.defaultParallelism))))
-    return spark
+    return builder.getOrCreate()

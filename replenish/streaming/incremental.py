@@ -4,7 +4,7 @@ A file-source stream (``binaryFile``) over the landing folder hands each
 micro-batch only files it has not seen before; the set of processed files lives
 in the query's checkpoint, so a stopped and restarted job neither repeats nor
 skips a file. Each batch goes through the same XML scan and line rules as the
-batch ingest and replaces the ledger partitions of its files, which makes a
+batch ingest and replaces the ledger's lines of its files, which makes a
 replayed batch (after a failure between the write and the checkpoint commit)
 harmless.
 
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.operators.ingest import ingest_lines
-from replenish.plans.ledger import ledger_batch, write_ledger
+from replenish.plans.ledger import write_ledger
 from replenish.sources.xml_exports import scan_sales_xml, select_sales_files
 
 
@@ -53,11 +53,11 @@ def export_file_stream(
 
 
 def load_batch(batch: DataFrame, ledger_path: str, policy: Policy = DEFAULT_POLICY) -> None:
-    """Parses one batch of export files and replaces their ledger partitions."""
+    """Parses one batch of export files and replaces their lines in the ledger."""
     files = select_sales_files(batch, policy.sales_file_glob)
     vouchers = scan_sales_xml(files, policy.sales_file_glob)
     lines = ingest_lines(vouchers, policy=policy)
-    write_ledger(ledger_batch(lines, files.select(F.col("file_name").alias("source_file"))), ledger_path)
+    write_ledger(lines, files.select(F.col("file_name").alias("source_file")), ledger_path)
 
 
 def start_incremental_ingest(
