@@ -76,6 +76,9 @@ class Policy:
     """Scale of its prior on yearly and weekly effects; 1 is as large as the trend itself."""
     holiday_prior: float = 0.8
     """Scale of its prior on holiday effects."""
+    seasonality: str = "multiplicative"
+    """Whether seasonal and holiday effects are shares of the trend (``multiplicative``)
+    or units that come on top of it (``additive``)."""
     croston_alphas: tuple[int, int] = (10, 30)
     """Smoothing constants searched by Croston, in hundredths, inclusive."""
     dedup_columns: tuple[str, ...] = field(
@@ -85,9 +88,4 @@ class Policy:
     def with_(self, **changes) -> "Policy":
         return replace(self, **changes)
 
-    def multiplier_of(self, category: str) -> float:
-        table = dict(self.multipliers)
-        return table.get(category, table[DEFAULT])
-
-
 DEFAULT_POLICY = Policy()

@@ -12,15 +12,17 @@ forecasts from the cut-off for every key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.functions.numeric import exact_double_sum, exact_sum
 from replenish.operators.croston import croston_rates, horizon_sum
 from replenish.operators.features import KEY, bound_values
-from replenish.operators.forecast import FIT, NO_SALES, forecast_routing
-from replenish.operators.seasonal import FIT_FAILED, forecast_seasonal_daily
+from replenish.operators.forecast import FIT, NO_SALES, forecast_routing, lead_time_total
+from replenish.operators.seasonal import FIT_FAILED, fitted, forecast_seasonal_daily, lead_time_totals, model_input
 
 SEASONAL = "seasonal"
 CROSTON = "croston"
@@ -59,10 +61,7 @@ def forecast_backtest(
 
     routing = forecast_routing(stock, train, policy)
     daily = forecast_seasonal_daily(train, stock, holidays, policy, grain="daily", origin=cutoff, routing=routing)
-    seasonal_totals = daily.groupBy(*KEY).agg(
-        F.max(F.when(F.col("status") == FIT_FAILED, 1).otherwise(0)).alias("failed"),
-        exact_double_sum(F.greatest(F.col("yhat"), F.lit(0.0))).alias("total"),
-    )
+    seasonal_totals = lead_time_totals(daily, *KEY)
     routed = routing.join(seasonal_totals, list(KEY), "left")
     fitted = (F.col("reason") == FIT) & (F.col("failed") == 0)
     seasonal = routed.select(
@@ -94,3 +93,44 @@ def forecast_backtest(
         "forecast_units",
         F.abs(F.col("forecast_units") - F.col("actual_units")).alias("abs_error"),
     )
+
+
+# Settings of the seasonal model among which to choose.
+CHANGEPOINT_PRIORS = (0.3, 0.05)
+HOLIDAY_PRIORS = (0.8, 10.0)
+SEASONALITIES = ("multiplicative", "additive")
+
+
+def tune_seasonal(sales: DataFrame, stock: DataFrame, holidays: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per combination of settings: the held-out units of all stocked keys that can
+    be fitted, what the model forecasts for them as an order would use it (a failed fit
+    counts as the MOQ), and the summed absolute error. ``chosen`` marks the combination of
+    least error, of equals the first.
+
+    The model is fitted on sales lines up to the cut-off, and each series is prepared once
+    for all combinations."""
+    combinations = list(product(CHANGEPOINT_PRIORS, HOLIDAY_PRIORS, SEASONALITIES))
+    settings = [policy.with_(changepoint_prior=c, holiday_prior=h, seasonality=s) for c, h, s in combinations]
+    train, held, cutoff = holdout_split(sales, policy.lead_time_days)
+    routing = forecast_routing(stock, train, policy)
+    rows = model_input(train, stock, holidays, policy, "line", cutoff, routing)
+    totals = lead_time_totals(fitted(rows, settings), *KEY, "setting")
+    actual = held.groupBy(*KEY).agg(exact_sum("quantity").alias("units"))
+    moq = F.lit(float(policy.moq))
+    keyed = totals.join(actual, list(KEY), "left").select(
+        "setting",
+        F.coalesce("units", F.lit(0.0)).alias("actual"),
+        F.when(F.col("failed") == 1, moq).otherwise(lead_time_total(F.col("total"), policy)).alias("forecast"),
+    )
+    sums = keyed.groupBy("setting").agg(
+        F.count("*").alias("keys"),
+        exact_double_sum("actual").alias("actual_units"),
+        exact_double_sum("forecast").alias("forecast_units"),
+        exact_double_sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"),
+    )
+    names = "setting int, changepoint_prior_scale double, holidays_prior_scale double, seasonality_mode string"
+    tried = sales.sparkSession.createDataFrame([(i, *c) for i, c in enumerate(combinations)], names)
+    out = tried.join(sums, "setting", "left").fillna(0)
+    # One row per combination, so one task ranks them.
+    best = F.row_number().over(Window.orderBy("abs_error", "setting")) == 1
+    return out.withColumn("chosen", best).drop("setting")

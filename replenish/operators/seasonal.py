@@ -1,7 +1,8 @@
 """Seasonal demand model per series, after Taylor and Letham, "Forecasting at
 Scale", The American Statistician 72(1), 2018.
 
-    y(t) = trend(t) × (1 + X(t)·β)
+    y(t) = trend(t) × (1 + X(t)·β)    or, with additive seasonality,
+    y(t) = trend(t) + X(t)·β
 
 The trend is piecewise linear with up to 25 changepoints in the first 80% of
 the history and a Laplace prior on the slope changes; ``X`` holds yearly Fourier
@@ -21,6 +22,8 @@ as with one row per line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -46,7 +49,7 @@ NOISE_FLOOR = 1e-4
 TOLERANCE = 1e-4
 MAX_ROUNDS = 2000
 
-OUTPUT_SCHEMA = "product string, location string, ds date, yhat double, status string"
+OUTPUT_SCHEMA = "product string, location string, ds date, yhat double, status string, setting int"
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -84,10 +87,12 @@ def fit_series(
     future_days: np.ndarray,
     future_holidays: np.ndarray,
     policy: Policy = DEFAULT_POLICY,
+    trends: dict[float, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Fits the history (``days`` as day numbers, ``y`` the per-day mean, ``w`` the
     number of observations, ``within`` the sum of their squared deviations from the
-    mean) and predicts ``future_days``. Raises ``ValueError`` when the series cannot
+    mean) and predicts ``future_days``. ``trends`` keeps the trend of each changepoint
+    prior between fits of the same series. Raises ``ValueError`` when the series cannot
     be fitted."""
     if scale <= 0:
         return np.zeros(len(future_days))
@@ -101,17 +106,22 @@ def fit_series(
     cps = np.quantile(hist_t, np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp > 0 else np.array([])
     noise = (np.sum(w * (ys - np.average(ys, weights=w)) ** 2) + np.sum(within) / scale**2) / np.sum(w)
     noise = max(float(noise), NOISE_FLOOR)
-    theta = _fit_trend(_trend_design(t, cps), ys, w, noise, policy.changepoint_prior)
+    trends = {} if trends is None else trends
+    if policy.changepoint_prior not in trends:
+        trends[policy.changepoint_prior] = _fit_trend(_trend_design(t, cps), ys, w, noise, policy.changepoint_prior)
+    theta = trends[policy.changepoint_prior]
 
     trend = lambda at: np.maximum(_trend_design((at - t0) / span, cps) @ theta, 0.0)
     effects = lambda at, special: np.hstack([_fourier(at, *YEARLY), _fourier(at, *WEEKLY), special])
+    # What one unit of an effect is worth on a day.
+    weight = {"multiplicative": trend, "additive": np.ones_like}[policy.seasonality]
     g = trend(days)
-    x = effects(days, holidays) * g[:, None]
+    x = effects(days, holidays) * weight(days)[:, None]
     prior = np.full(x.shape[1], policy.seasonal_prior)
     prior[x.shape[1] - holidays.shape[1] :] = policy.holiday_prior
     xw = x * w[:, None]
     beta = np.linalg.solve(x.T @ xw + np.diag(noise / prior**2), xw.T @ (ys - g))
-    pred = scale * trend(future_days) * (1.0 + effects(future_days, future_holidays) @ beta)
+    pred = scale * (trend(future_days) + weight(future_days) * (effects(future_days, future_holidays) @ beta))
     if not np.all(np.isfinite(pred)):
         raise ValueError("prediction is not finite")
     return pred
@@ -126,32 +136,38 @@ def _indicators(holidays: pd.Series, names: list[str]) -> np.ndarray:
     return out
 
 
-def _fit_group(pdf: pd.DataFrame, policy: Policy = DEFAULT_POLICY) -> pd.DataFrame:
-    """Fits one series and predicts its future rows."""
+def _fit_group(pdf: pd.DataFrame, settings: Sequence[Policy] = (DEFAULT_POLICY,)) -> pd.DataFrame:
+    """Fits one series under each of the settings and predicts its future rows."""
     pdf = pdf.sort_values(["is_future", "day", "y"], kind="mergesort")
     hist, fut = pdf[~pdf["is_future"]], pdf[pdf["is_future"]]
     names = sorted(hist["holidays"].explode().dropna().unique())
-    status = FIT
-    try:
-        yhat = fit_series(
-            *(hist[c].to_numpy(float) for c in ("day", "y", "w", "within")),
-            float(hist["ymax"].max()) if len(hist) else 0.0,
-            _indicators(hist["holidays"], names),
-            fut["day"].to_numpy(float),
-            _indicators(fut["holidays"], names),
-            policy,
+    series = [
+        *(hist[c].to_numpy(float) for c in ("day", "y", "w", "within")),
+        float(hist["ymax"].max()) if len(hist) else 0.0,
+        _indicators(hist["holidays"], names),
+        fut["day"].to_numpy(float),
+        _indicators(fut["holidays"], names),
+    ]
+    trends: dict[float, np.ndarray] = {}
+    fits = []
+    for setting, policy in enumerate(settings):
+        try:
+            yhat, status = fit_series(*series, policy, trends), FIT
+        except (ValueError, np.linalg.LinAlgError):
+            yhat, status = np.full(len(fut), np.nan), FIT_FAILED
+        fits.append(
+            pd.DataFrame(
+                {
+                    "product": pdf["product"].iloc[0],
+                    "location": pdf["location"].iloc[0],
+                    "ds": fut["ds"].to_numpy(),
+                    "yhat": yhat,
+                    "status": status,
+                    "setting": setting,
+                }
+            )
         )
-    except (ValueError, np.linalg.LinAlgError):
-        yhat, status = np.full(len(fut), np.nan), FIT_FAILED
-    return pd.DataFrame(
-        {
-            "product": pdf["product"].iloc[0],
-            "location": pdf["location"].iloc[0],
-            "ds": fut["ds"].to_numpy(),
-            "yhat": yhat,
-            "status": status,
-        }
-    )
+    return pd.concat(fits)
 
 
 def model_input(
@@ -168,9 +184,9 @@ def model_input(
 
     ``grain="line"``: one row per sale day with the day's line count as weight
     and mean line quantity as target, the horizon starting after each key's last
-    sale. ``grain="daily"``: daily totals with zero days from the key's first sale
+    sale, or after ``origin``. ``grain="daily"``: daily totals with zero days from the key's first sale
     to the anchor, the horizon starting after the anchor for every key; a date
-    ``origin`` (a literal or a scalar) moves that common origin (a backtest fits
+    ``origin`` (a literal or a scalar) moves it (a backtest fits
     up to a cut-off and forecasts the days after it)."""
     routing = forecast_routing(stock, sales, policy) if routing is None else routing
     fit_keys = routing.where(F.col("reason") == FIT).select(*KEY)
@@ -193,6 +209,8 @@ def model_input(
         )
         # From the day rows (one per key and sale day), not the lines again.
         horizon_from = per_day.groupBy(*KEY).agg(F.max("sale_date").alias("origin"))
+        if origin is not None:
+            horizon_from = horizon_from.withColumn("origin", origin)
     elif grain == "daily":
         anchor = bound_values(sales)[1] if origin is None else origin
         starts = per_day.groupBy(*KEY).agg(F.min("sale_date").alias("first")).withColumn("anchor", anchor)
@@ -227,6 +245,20 @@ def model_input(
     return rows.join(by_day, ["ds"], "left").withColumn("day", F.datediff("ds", F.lit("1970-01-01")))
 
 
+def fitted(rows: DataFrame, settings: Sequence[Policy]) -> DataFrame:
+    """Daily predictions for every key of :func:`model_input` under each of the settings,
+    told apart by ``setting``, the place in the list. A key's history reaches its task once."""
+    return by_series(rows, *KEY).groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, settings), OUTPUT_SCHEMA)
+
+
+def lead_time_totals(daily: DataFrame, *grain: str) -> DataFrame:
+    """Per ``grain``: whether the fit ``failed`` (1 or 0), and the ``total`` of the days, each floored at 0."""
+    return daily.groupBy(*grain).agg(
+        F.max(F.when(F.col("status") == FIT_FAILED, 1).otherwise(0)).alias("failed"),
+        exact_double_sum(F.greatest(F.col("yhat"), F.lit(0.0))).alias("total"),
+    )
+
+
 def forecast_seasonal_daily(
     sales: DataFrame,
     stock: DataFrame,
@@ -239,7 +271,7 @@ def forecast_seasonal_daily(
     """Daily predictions for the lead time of every key routed to a fit, with a
     ``status`` of ``fit`` or ``fit_failed`` (then ``yhat`` is null)."""
     rows = model_input(sales, stock, holidays, policy, grain, origin, routing)
-    return by_series(rows, *KEY).groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, policy), OUTPUT_SCHEMA)
+    return fitted(rows, [policy]).drop("setting")
 
 
 def forecast_seasonal(
@@ -254,10 +286,7 @@ def forecast_seasonal(
     the MOQ with the route's reason for every other key, including failed fits."""
     routing = forecast_routing(stock, sales, policy)
     daily = forecast_seasonal_daily(sales, stock, holidays, policy, grain, routing=routing)
-    totals = daily.groupBy(*KEY).agg(
-        F.max(F.when(F.col("status") == FIT_FAILED, 1).otherwise(0)).alias("failed"),
-        exact_double_sum(F.greatest(F.col("yhat"), F.lit(0.0))).alias("total"),
-    )
+    totals = lead_time_totals(daily, *KEY)
     j = routing.join(totals, list(KEY), "left")
     failed = (F.col("reason") == FIT) & (F.col("failed") == 1)
     modelled = (F.col("reason") == FIT) & (F.col("failed") == 0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.operators import forecast as fc
-from replenish.operators.backtest import forecast_backtest
+from replenish.operators.backtest import forecast_backtest, tune_seasonal
 from replenish.operators import planning, reports
 from replenish.operators.croston import croston_totals, forecast_croston
 from replenish.operators.features import (
@@ -300,6 +300,15 @@ def run_forecast_backtest(spark: SparkSession, root: str, policy: Policy = DEFAU
     return ws.save(forecast_backtest(sales, stock, tables.holidays(spark, root), policy), "backtest")
 
 
+def run_tune_seasonal_settings(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How well the seasonal model does under each combination of its settings on the
+    last lead time before the anchor, and which one to use."""
+    ws = Workspace.new(spark, "tune_seasonal_settings")
+    sales = _materialized_sales(ws, root, policy=policy)
+    stock = ws.save(_stock(spark, root), "stock")
+    return ws.save(tune_seasonal(sales, stock, tables.holidays(spark, root), policy), "settings")
+
+
 # Plans and orders ---------------------------------------------------------
 
 

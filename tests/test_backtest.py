@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from replenish.operators.backtest import forecast_backtest, holdout_split
+from replenish.operators.backtest import forecast_backtest, holdout_split, tune_seasonal
 
 SCHEMA = "sale_date date, product string, location string, quantity double, source_file string"
 
@@ -72,3 +72,27 @@ def test_backtest_job_covers_every_stocked_key(spark, sf0001):
     stock = jobs.run_load_stock(spark, sf0001)
     assert bt.count() == 2 * stock.count()
     assert bt.where("model = 'croston' and forecast_units is null").count() == 0
+
+
+def test_settings_are_tried_on_the_held_out_days(spark):
+    """A steady seller with a weekly cycle of fixed size on a falling trend, a rare one, one whose
+    history ends at the cut-off, and two that cannot be fitted; all made up for the test."""
+    d0, rows = made_up_sales()
+    cut = d0 + dt.timedelta(729 - 45)
+    rows += [(cut - dt.timedelta(i), "GONE", "Branch", 5.0, "f1") for i in range(2)]
+    rows += [(cut + dt.timedelta(1), "NEW", "Branch", 9.0, "f1")] * 3
+    sales = spark.createDataFrame(rows, SCHEMA)
+    keys = [("STEADY", "Main Location"), ("RARE", "Branch"), ("GONE", "Branch"), ("NEW", "Branch"), ("ONCE", "Branch")]
+    stock = spark.createDataFrame([(*k, 1.0) for k in keys], "product string, location string, current_stock double")
+    holidays = spark.createDataFrame([("FAIR", d0, 0, 1)], "holiday string, ds date, lower_window int, upper_window int")
+    got = tune_seasonal(sales, stock, holidays).collect()
+    assert len({r[:3] for r in got}) == len(got) == 8
+    held = {k: sum(q for day, p, l, q, _ in rows if (p, l) == k and day > cut) for k in keys[:3]}
+    for r in got:
+        assert r.keys == 3 and r.actual_units == sum(held.values())
+        assert r.abs_error >= abs(r.forecast_units - r.actual_units)
+        # A line of the rare seller is 6 units, and the model predicts one for each day.
+        assert r.abs_error >= 45 * 6 - held[keys[1]] - 5
+    assert [r.abs_error for r in got if r.chosen] == [min(r.abs_error for r in got)]
+    none = tune_seasonal(sales.limit(0), stock, holidays).collect()
+    assert [(r.keys, r.abs_error) for r in none] == [(0, 0.0)] * 8 and sum(r.chosen for r in none) == 1

@@ -7,6 +7,7 @@ import datetime as dt
 
 import numpy as np
 
+from replenish.config import DEFAULT_POLICY
 from replenish.operators.seasonal import fit_series, forecast_seasonal, forecast_seasonal_daily
 
 
@@ -31,6 +32,20 @@ def test_recovers_trend_weekly_and_holiday():
     assert lifted.any() and np.all(pred[lifted] > 1.3 * np.median(pred[~lifted]))
 
 
+def test_effects_of_fixed_size_on_a_changing_trend():
+    days = np.arange(18000.0, 18000.0 + 4 * 365)
+    truth = lambda at: 5.0 + 0.02 * (at - 18000.0) + 3.0 * np.sin(2 * np.pi * at / 7.0)
+    future = np.arange(days.max() + 1, days.max() + 46)
+    none = lambda x: np.zeros((len(x), 0))
+    error = {}
+    for mode in ("additive", "multiplicative"):
+        y = truth(days)
+        policy = DEFAULT_POLICY.with_(seasonality=mode)
+        pred = fit_series(days, y, np.ones_like(y), np.zeros_like(y), float(y.max()), none(days), future, none(future), policy)
+        error[mode] = np.max(np.abs(pred - truth(future)))
+    assert error["additive"] < 0.5 < error["multiplicative"]
+
+
 def test_day_rows_give_the_fit_of_their_lines():
     rng = np.random.default_rng(5)
     lines = np.sort(rng.integers(0, 500, 900)).astype(float)
