@@ -95,6 +95,32 @@ def _window_sums(
     return tagged.groupBy(*grain).agg(*aggs)
 
 
+def _trailing_windows(policy: Policy, recent_days: int | None) -> tuple[dict[str, Column], dict[int, tuple[Column, Column]], list[Column]]:
+    """Windows and seasonal periods up to ``anchor``, and the day span of each period over the rows of a group."""
+    recent_days = policy.recent_window_days if recent_days is None else recent_days
+    anchor, d = F.col("anchor"), F.col("sale_date")
+    windows = {
+        "annual_sales": (d > F.date_sub(anchor, 365)) & (d <= anchor),
+        "recent_sales": (d > F.date_sub(anchor, recent_days)) & (d <= anchor),
+    }
+    periods = {k: trailing_period(anchor, k, policy.seasonal_period_months) for k in policy.seasonal_years_back}
+    spans = []
+    for k, bounds in periods.items():
+        inside = _in(d, bounds)
+        spans.append((F.datediff(F.max(F.when(inside, d)), F.min(F.when(inside, d))) + 1).alias(f"span_{k}"))
+    return windows, periods, spans
+
+
+def _with_monthly_rate(sums: DataFrame, years: Sequence[int], grain: Sequence[str], policy: Policy) -> DataFrame:
+    rates, present = [], []
+    for k in years:
+        months = F.greatest(F.lit(1.0), F.col(f"span_{k}").cast("double") / F.lit(policy.month_days))
+        rates.append(F.col(f"units_{k}") / months)
+        present.append(F.col(f"span_{k}").isNotNull() & (F.col(f"lines_{k}") > 0))
+    mean, n = _mean_in_order(rates, present)
+    return sums.select(*grain, "annual_sales", "recent_sales", mean.alias("seasonal_avg_monthly"), n.alias("years_used"))
+
+
 def trailing_seasonal(sales: DataFrame, policy: Policy = DEFAULT_POLICY, recent_days: int | None = None) -> DataFrame:
     """Per sales key: ``annual_sales`` (365 days to the anchor), ``recent_sales``
     (``recent_days`` days, by default the policy's window), and the trailing
@@ -104,40 +130,30 @@ def trailing_seasonal(sales: DataFrame, policy: Policy = DEFAULT_POLICY, recent_
     together; a year in which no key sold is skipped, and a key's average
     covers only the years in which it sold.
     """
-    recent_days = policy.recent_window_days if recent_days is None else recent_days
     tagged = with_bounds(sales)
-    anchor = F.col("anchor")
-    d = F.col("sale_date")
-    windows = {
-        "annual_sales": (d > F.date_sub(anchor, 365)) & (d <= anchor),
-        "recent_sales": (d > F.date_sub(anchor, recent_days)) & (d <= anchor),
-    }
-    periods = {k: trailing_period(anchor, k, policy.seasonal_period_months) for k in policy.seasonal_years_back}
+    windows, periods, span_aggs = _trailing_windows(policy, recent_days)
     per_key = _window_sums(tagged, KEY, windows, periods)
-
     # Day span of each period over all keys: one global aggregate of the sale
     # dates, combined map-side, computed once and inlined. Taking it from the
     # per-key rows instead would shuffle every line by key a second time.
-    span_aggs = []
-    for k, bounds in periods.items():
-        inside = _in(d, bounds)
-        span_aggs.append((F.datediff(F.max(F.when(inside, d)), F.min(F.when(inside, d))) + 1).alias(f"span_{k}"))
     spans = tagged.agg(F.struct(*span_aggs)).scalar()
-
     joined = per_key.withColumns({f"span_{k}": spans[f"span_{k}"] for k in periods})
-    rates, present = [], []
-    for k in periods:
-        months = F.greatest(F.lit(1.0), F.col(f"span_{k}").cast("double") / F.lit(policy.month_days))
-        rates.append(F.col(f"units_{k}") / months)
-        present.append(F.col(f"span_{k}").isNotNull() & (F.col(f"lines_{k}") > 0))
-    mean, n = _mean_in_order(rates, present)
-    return joined.select(
-        *KEY,
-        "annual_sales",
-        "recent_sales",
-        mean.alias("seasonal_avg_monthly"),
-        n.alias("years_used"),
-    )
+    return _with_monthly_rate(joined, list(periods), KEY, policy)
+
+
+def as_of_each(days: DataFrame, dates: Column) -> DataFrame:
+    """Sales days once for each of the ``dates`` (an array) by which they had happened, as ``anchor``."""
+    return days.withColumn("anchor", F.explode(dates)).where(F.col("anchor") >= F.col("sale_date"))
+
+
+def trailing_seasonal_history(tagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`trailing_seasonal` as of many days at once, with the day as ``anchor``, from
+    rows of :func:`as_of_each`."""
+    windows, periods, span_aggs = _trailing_windows(policy, None)
+    per_key = _window_sums(tagged, ("anchor", *KEY), windows, periods)
+    # One row per anchor.
+    joined = per_key.join(tagged.groupBy("anchor").agg(*span_aggs), "anchor")
+    return _with_monthly_rate(joined, list(periods), ("anchor", *KEY), policy)
 
 
 def seasonal_avg_monthly(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

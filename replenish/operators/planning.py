@@ -119,7 +119,13 @@ def location_plan(
         F.coalesce(F.col("forecast_qty"), F.lit(0.0)).alias("lead_time_demand"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("annual_sales", "recent_sales", "seasonal_avg_monthly")],
     )
-    j = classify_velocity(j, policy, recent_days)
+    return reorder_points(j, policy, recent_days, rounded).select(*PLAN_COLUMNS)
+
+
+def reorder_points(keys: DataFrame, policy: Policy = DEFAULT_POLICY, recent_days: int | None = None, rounded: bool = True) -> DataFrame:
+    """Adds class, safety stock, reorder point and ideal order to keys with their stock,
+    lead-time demand and sales figures."""
+    j = classify_velocity(keys, policy, recent_days)
     avg_daily = F.greatest(F.lit(0.0), F.col("annualized_recent") / F.lit(365.0))
     safety = F.when(F.col("category") == C.NON_MOVING, F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), F.col("avg_daily_sales") * F.lit(policy.base_safety_days) * F.col("multiplier"))
@@ -131,9 +137,7 @@ def location_plan(
         .withColumn("inventory_position", F.col("current_stock"))
         .withColumn("ideal_order_qty", F.greatest(F.lit(0.0), F.col("reorder_point") - F.col("inventory_position")))
     )
-    if rounded:
-        plan = plan.withColumns({c: round_half_even(c, d) for c, d in PLAN_ROUNDING.items()})
-    return plan.select(*PLAN_COLUMNS)
+    return plan.withColumns({c: round_half_even(c, d) for c, d in PLAN_ROUNDING.items()}) if rounded else plan
 
 
 def system_requirement(plan: DataFrame) -> DataFrame:

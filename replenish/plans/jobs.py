@@ -25,6 +25,7 @@ from replenish.operators.features import (
     seasonal_avg_monthly,
     seasonal_forward_avg,
 )
+from replenish.operators.history import location_plan_history
 from replenish.operators.ingest import conform_sales, double_counted_units, ingest_lines, ingest_rejects, repeated_vouchers, run_rejects, salvaged_lines
 from replenish.operators.seasonal import forecast_seasonal, forecast_seasonal_daily
 from replenish.operators.stock import load_stock, stock_history, stock_rejects
@@ -334,6 +335,14 @@ def run_location_plan(spark: SparkSession, root: str, policy: Policy = DEFAULT_P
     return _plan(spark, root, Workspace.new(spark, "location_plan"), policy)
 
 
+def run_location_plan_history(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Location plans as of every past month end with a stock report, written as one table."""
+    ws = Workspace.new(spark, "location_plan_history")
+    sales = _materialized_sales(ws, root, policy=policy)
+    reports = ws.save(stock_history(tables.stock_history(spark, root)), "stock_history")
+    return ws.save(location_plan_history(sales, reports, policy), "location_plan_history")
+
+
 def run_location_plan_recent90(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root, Workspace.new(spark, "location_plan_recent90"), recent_days=90)
     return plan.select(
