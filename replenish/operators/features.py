@@ -174,13 +174,20 @@ def forward_features(
     seasonal periods in which it sold, 0 if none), ``recent_sales`` (units dated
     on or after ``as_of − recent_days``, no upper bound) and flags telling
     whether it sold in either. ``as_of`` defaults to the anchor."""
+    as_of = F.col("anchor") if as_of is None else as_of
+    return _forward_figures(with_bounds(sales), grain, as_of, policy, recent_days)
+
+
+def forward_features_history(tagged: DataFrame, grain: Sequence[str] = KEY, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`forward_features` as of many days at once, with the day as ``anchor``, from rows
+    of :func:`as_of_each`."""
+    return _forward_figures(tagged, ("anchor", *grain), F.col("anchor"), policy, None)
+
+
+def _forward_figures(tagged: DataFrame, grain: Sequence[str], as_of: Column, policy: Policy, recent_days: int | None) -> DataFrame:
     recent_days = policy.recent_window_days if recent_days is None else recent_days
-    tagged = with_bounds(sales)
-    anchor = F.col("anchor")
-    as_of = anchor if as_of is None else as_of
-    d = F.col("sale_date")
-    windows = {"recent_sales": d >= F.date_sub(as_of, recent_days)}
-    periods = {k: forward_period(as_of, anchor, k, policy.seasonal_period_months) for k in policy.seasonal_years_back}
+    windows = {"recent_sales": F.col("sale_date") >= F.date_sub(as_of, recent_days)}
+    periods = {k: forward_period(as_of, F.col("anchor"), k, policy.seasonal_period_months) for k in policy.seasonal_years_back}
     per = _window_sums(tagged, grain, windows, periods)
     totals = [F.col(f"units_{k}") for k in periods]
     present = [F.col(f"lines_{k}") > 0 for k in periods]

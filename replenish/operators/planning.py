@@ -187,6 +187,15 @@ def hub_order(plan: DataFrame, policy: Policy = DEFAULT_POLICY, net_once: bool =
     return out.where(F.col("reorder_qty") > 0).select(*HUB_ORDER_COLUMNS)
 
 
+def buffer_needs(keys: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Adds class, lead-time demand and safety stock of the buffer policy to keys with
+    their forward features and ``forecast_qty``."""
+    j = keys.withColumn("annualized_recent", annualize(F.col("recent_sales"), policy.recent_window_days))
+    j = classify(j, buffer_rules(policy), C.DEFAULT, policy)
+    j = j.withColumn("lead_time_demand", round_half_even(F.col("forecast_qty") * F.col("multiplier"), 2))
+    return j.withColumn("safety_stock", F.lit(0.1) * F.col("lead_time_demand"))
+
+
 def buffer_plan(
     sales: DataFrame,
     stock: DataFrame,
@@ -201,15 +210,10 @@ def buffer_plan(
     order the shortfall rounded up, at least the MOQ. A key without a forecast
     has no lead-time demand and no order."""
     f = forward_features(sales, KEY, policy).where(F.col("has_seasonal") | F.col("has_recent"))
-    f = f.withColumn("annualized_recent", annualize(F.col("recent_sales"), policy.recent_window_days))
-    f = classify(f, buffer_rules(policy), C.DEFAULT, policy)
     j = f.join(forecast_totals.select(*KEY, "forecast_qty"), list(KEY), "left").join(
         stock.select(*KEY, "current_stock"), list(KEY), "left"
     )
-    stock_qty = F.coalesce(F.col("current_stock"), F.lit(0.0))
-    ltd = round_half_even(F.col("forecast_qty") * F.col("multiplier"), 2)
-    j = j.withColumn("current_stock", stock_qty).withColumn("lead_time_demand", ltd)
-    j = j.withColumn("safety_stock", F.lit(0.1) * F.col("lead_time_demand"))
+    j = buffer_needs(j.withColumn("current_stock", F.coalesce(F.col("current_stock"), F.lit(0.0))), policy)
     ltd_c, ss_c, st_c = F.col("lead_time_demand"), F.col("safety_stock"), F.col("current_stock")
     reorder = (
         F.when(F.col("category") == C.NON_MOVING, F.lit(0).cast("bigint"))
@@ -231,6 +235,27 @@ def buffer_plan(
     )
 
 
+def intermittent_classes(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Class and multiplier of each product with forward features, as ``product_category``
+    and ``product_multiplier`` beside the columns that tell the rows apart."""
+    f = features.where(F.col("has_seasonal") | F.col("has_recent"))
+    f = f.withColumn("annualized_recent", annualize(F.col("recent_sales"), policy.recent_window_days))
+    f = classify(f, intermittent_rules(policy), C.DEFAULT, policy)
+    grain = [c for c in features.columns if c in ("anchor", "product")]
+    return f.select(*grain, F.col("category").alias("product_category"), F.col("multiplier").alias("product_multiplier"))
+
+
+def intermittent_needs(keys: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Adds class, lead-time demand and safety stock of the intermittent policy to keys with
+    ``forecast_qty`` and, where it has one, their product's class."""
+    qty = F.when(F.col("forecast_qty") <= 0, F.lit(float(policy.moq))).otherwise(F.col("forecast_qty"))
+    multiplier = F.when(F.col("product_category").isNull(), F.lit(1.0)).otherwise(F.col("product_multiplier"))
+    j = keys.withColumn("category", F.coalesce(F.col("product_category"), F.lit(C.NON_MOVING)))
+    j = j.withColumn("lead_time_demand", round_half_even(qty * multiplier, 2))
+    buffer = F.when(F.col("category") == C.FAST_MOVING, F.lit(0.5)).otherwise(F.lit(0.2))
+    return j.withColumn("safety_stock", round_half_even(F.col("lead_time_demand") * buffer, 2))
+
+
 def intermittent_plan(
     sales: DataFrame,
     stock: DataFrame,
@@ -241,31 +266,13 @@ def intermittent_plan(
     demand from Croston totals per stocked key, and a 50% (fast movers) or 20%
     safety buffer. A product with no class is non-moving with multiplier 1.
     Non-moving keys order nothing; others at least the MOQ."""
-    g = ("product",)
-    f = forward_features(sales, g, policy).where(F.col("has_seasonal") | F.col("has_recent"))
-    f = f.withColumn("annualized_recent", annualize(F.col("recent_sales"), policy.recent_window_days))
-    f = classify(f, intermittent_rules(policy), C.DEFAULT, policy).select(
-        "product", F.col("category").alias("product_category"), F.col("multiplier").alias("product_multiplier")
-    )
-    qty = F.when(F.col("forecast_qty") <= 0, F.lit(float(policy.moq))).otherwise(F.col("forecast_qty"))
-    keys = croston_totals.select(*KEY, qty.alias("forecast_qty"))
-    j = keys.join(f, ["product"], "left").join(stock.select(*KEY, "current_stock"), list(KEY), "left")
-    category = F.coalesce(F.col("product_category"), F.lit(C.NON_MOVING))
-    multiplier = F.when(F.col("product_category").isNull(), F.lit(1.0)).otherwise(
-        category_multiplier(F.col("product_category"), policy.multipliers)
-    )
-    j = j.select(
-        *KEY,
-        F.coalesce(F.col("current_stock"), F.lit(0.0)).alias("current_stock"),
-        category.alias("category"),
-        round_half_even(F.col("forecast_qty") * multiplier, 2).alias("lead_time_demand"),
-    )
-    buffer = F.when(F.col("category") == C.FAST_MOVING, F.lit(0.5)).otherwise(F.lit(0.2))
-    safety = round_half_even(F.col("lead_time_demand") * buffer, 2)
+    f = intermittent_classes(forward_features(sales, ("product",), policy), policy)
+    keys = croston_totals.select(*KEY, "forecast_qty").join(f, ["product"], "left").join(stock.select(*KEY, "current_stock"), list(KEY), "left")
+    j = intermittent_needs(keys.withColumn("current_stock", F.coalesce(F.col("current_stock"), F.lit(0.0))), policy)
     reorder = F.when(F.col("category") == C.NON_MOVING, F.lit(0).cast("bigint")).otherwise(
         F.greatest(
             F.lit(int(policy.moq)).cast("bigint"),
-            ceil_long(F.col("lead_time_demand") + safety - F.col("current_stock")),
+            ceil_long(F.col("lead_time_demand") + F.col("safety_stock") - F.col("current_stock")),
         )
     )
     return j.select(*KEY, "current_stock", "category", "lead_time_demand", reorder.alias("reorder_qty"))

@@ -28,6 +28,7 @@ from replenish.operators.features import (
 from replenish.operators.history import location_plan_history
 from replenish.operators.ingest import conform_sales, double_counted_units, ingest_lines, ingest_rejects, repeated_vouchers, run_rejects, salvaged_lines
 from replenish.operators.seasonal import forecast_seasonal, forecast_seasonal_daily
+from replenish.operators.simulation import policy_simulation
 from replenish.operators.stock import load_stock, stock_history, stock_rejects
 from replenish.plans.ledger import high_water_mark, ledger_scan, read_ledger, write_ledger
 from replenish.plans.orders import read_orders_csv, write_orders_csv
@@ -343,6 +344,15 @@ def run_location_plan_history(spark: SparkSession, root: str, policy: Policy = D
     return ws.save(location_plan_history(sales, reports, policy), "location_plan_history")
 
 
+def run_policy_simulation(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What each replenishment policy would have ordered, served and lost since the first
+    stock reports."""
+    ws = Workspace.new(spark, "policy_simulation")
+    sales = _materialized_sales(ws, root, policy=policy)
+    reports = ws.save(stock_history(tables.stock_history(spark, root)), "stock_history")
+    return ws.save(policy_simulation(sales, reports, policy), "policy_simulation")
+
+
 def run_location_plan_recent90(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root, Workspace.new(spark, "location_plan_recent90"), recent_days=90)
     return plan.select(
