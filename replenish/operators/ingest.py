@@ -236,11 +236,11 @@ def double_counted_units(repeated: DataFrame, policy: Policy = DEFAULT_POLICY) -
     )
 
 
-def run_rejects(vouchers: DataFrame, stock_problems: DataFrame) -> DataFrame:
-    """Rejects of raw sales files (``vouchers`` with ``file_id`` and ``position``) and of
-    stock exports in one table, each with its file, voucher and entry."""
+def sales_rejects(vouchers: DataFrame) -> DataFrame:
+    """Rejects of raw sales files (``vouchers`` with ``file_id`` and ``position``), each with
+    its file, voucher and entry."""
     rejects = ingest_rejects(vouchers.withColumn("voucher_id", F.struct("file_id", "position")))
-    sales = rejects.select(
+    return rejects.select(
         F.lit("sales").alias("kind"),
         F.col("voucher_id.file_id").alias("file_id"),
         F.col("source_file").alias("file_name"),
@@ -249,6 +249,10 @@ def run_rejects(vouchers: DataFrame, stock_problems: DataFrame) -> DataFrame:
         "reason",
         "raw_value",
     )
+
+
+def run_rejects(vouchers: DataFrame, stock_problems: DataFrame) -> DataFrame:
+    """:func:`sales_rejects` and the problems of stock exports in one table."""
     stock = stock_problems.select(
         F.lit("stock").alias("kind"),
         F.col("export_id").alias("file_id"),
@@ -258,4 +262,4 @@ def run_rejects(vouchers: DataFrame, stock_problems: DataFrame) -> DataFrame:
         "reason",
         "raw_value",
     )
-    return sales.unionByName(stock)
+    return sales_rejects(vouchers).unionByName(stock)

@@ -1,6 +1,6 @@
 """Tables whose rows come from files that can arrive again.
 
-A load appends its rows to each table as a few Parquet files and then names itself,
+A load adds a folder with a few Parquet files to each table and then names itself,
 in the small table ``loads``, as the current load of its files. Readers see only rows
 of current loads. So a file that arrives again replaces its own rows and no others,
 all tables of a load change at once, a load that fails changes none, and one that runs
@@ -33,10 +33,9 @@ class FileTables:
         now = time.time_ns()
         load = f"{now:020d}-{uuid.uuid4().hex}"
         for name, rows in tables.items():
-            rows = rows.withColumn("load", F.lit(load))
             if order_by in rows.columns:
                 rows = rows.repartitionByRange(order_by).sortWithinPartitions(order_by)
-            rows.write.mode("append").parquet(f"{self.root}/{name}")
+            rows.write.parquet(f"{self.root}/{name}/load={load}")
         at = dt.datetime.fromtimestamp(now / 1e9, dt.timezone.utc)
         current = files.select(self.key).distinct().select(self.key, F.lit(load).alias("load"), F.lit(at).alias("loaded_at"))
         # One file, one row for each file of the batch: the whole load becomes current at once.
@@ -57,13 +56,22 @@ class FileTables:
             return None
         return every.groupBy(self.key).agg(F.max(F.struct("load", "loaded_at")).alias("c")).select(self.key, "c.*")
 
-    def read(self, name: str, schema: str) -> DataFrame:
+    def rows_of(self, files: DataFrame, name: str, schema: str) -> DataFrame:
+        """The current rows of some files, read from the folders of their loads only."""
+        loads = self.loads()
+        known = loads and [r.load for r in loads.join(files.select(self.key).distinct(), self.key, "left_semi").select("load").distinct().collect()]
+        if not known:
+            return self.spark.createDataFrame([], schema)
+        return self.read(name, schema, known).join(files.select(self.key).distinct(), self.key, "left_semi")
+
+    def read(self, name: str, schema: str, only: list[str] | None = None) -> DataFrame:
         """The current rows of a table with the columns of ``schema``; ``loaded_at`` may be one
-        of them. Empty before the first load."""
+        of them. Empty before the first load. ``only`` names the loads to look into."""
         empty = self.spark.createDataFrame([], schema)
         loads = self.loads()
         if loads is None:
             return empty
         stored = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema if f.name != "loaded_at")
         rows = self.spark.read.schema(f"{stored}, load string").parquet(f"{self.root}/{name}")
+        rows = rows if only is None else rows.where(F.col("load").isin(only))
         return rows.join(loads, [self.key, "load"]).select(*empty.columns)

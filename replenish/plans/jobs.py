@@ -34,7 +34,10 @@ from replenish.plans.ledger import high_water_mark, ledger_scan, read_ledger, wr
 from replenish.plans.orders import read_orders_csv, write_orders_csv
 from replenish.plans.workspace import Workspace
 from replenish.sources import tables
+from replenish.sources.raw_files import write_raw_files
 from replenish.sources.xml_exports import damaged_vouchers, file_report, parsed_exports, report_of, scan_sales_xml, vouchers_of
+from replenish.streaming.incremental import run_until_caught_up
+from replenish.streaming.live_totals import daily_totals, start_live_totals
 
 
 def _lines(spark: SparkSession, root: str, signed: bool = False, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -104,6 +107,28 @@ def run_ingest_sales_files(spark: SparkSession, root: str, policy: Policy = DEFA
     return read_ledger(spark, ws.path("ledger"))
 
 
+def run_ingest_incremental(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Exports arrive in a landing folder in two waves; the stream loads each wave's new
+    files, stops, and goes on from its checkpoint. Returns the ledger."""
+    ws = Workspace.new(spark, "ingest_incremental")
+    landing, ledger = ws.path("landing"), ws.path("ledger")
+    files = tables.sales_files(spark, root)
+    # The median is one number, so no task or driver ever holds the files of a wave.
+    median = files.agg(F.percentile_approx("file_id", 0.5)).scalar()
+    for wave in (F.col("file_id") <= median, F.col("file_id") > median):
+        write_raw_files(files.where(wave), landing)
+        run_until_caught_up(spark, landing, ledger, ws.path("checkpoint"), policy)
+    return read_ledger(spark, ledger)
+
+
+def run_live_sales_totals(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Daily totals kept up to date, with ledger, rejects and audit, by a stream over the
+    table of export files."""
+    ws = Workspace.new(spark, "live_sales_totals")
+    start_live_totals(tables.sales_file_stream(spark, root), ws.path("tables"), ws.path("checkpoint"), policy).awaitTermination()
+    return daily_totals(spark, ws.path("tables"))
+
+
 def run_ingest_file_report(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per raw export file matching the sales glob: encoding, size, complete and
     corrupt vouchers, and whether it was cut off or held no voucher. A damaged

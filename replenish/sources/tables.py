@@ -47,6 +47,13 @@ def sales_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sales_files")
 
 
+def sales_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The table of export files as a stream of what is added to it."""
+    # A stream reads a folder, or whatever matches a pattern. This one matches the table alone,
+    # whether it is a folder or a single file.
+    return spark.readStream.schema(INPUT_SCHEMAS["sales_files"]).parquet(table_path(root, "{sales_files}"))
+
+
 def stock_exports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stock_exports")
 
