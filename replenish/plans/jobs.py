@@ -77,8 +77,8 @@ def run_ingest_sales(spark: SparkSession, root: str, signed: bool = False, polic
     return read_ledger(spark, ws.path("ledger"))
 
 
-def run_ingest_sales_signed(spark: SparkSession, root: str) -> DataFrame:
-    return run_ingest_sales(spark, root, signed=True)
+def run_ingest_sales_signed(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return run_ingest_sales(spark, root, signed=True, policy=policy)
 
 
 def run_scan_sales_xml(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -182,12 +182,12 @@ def run_ledger_scan(
     return ledger_scan(spark, ws.path("ledger"), start_date, end_date)
 
 
-def run_ledger_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
-    return high_water_mark(run_ingest_sales(spark, root))
+def run_ledger_high_water_mark(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return high_water_mark(run_ingest_sales(spark, root, policy=policy))
 
 
-def run_sales_date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return sales_bounds(_lines(spark, root)).select(
+def run_sales_date_bounds(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return sales_bounds(_lines(spark, root, policy=policy)).select(
         F.col("lines").cast("bigint"), "first_date", "anchor"
     )
 
@@ -232,68 +232,68 @@ def run_classify_own_sales(spark: SparkSession, root: str, policy: Policy = DEFA
     return planning.demand_classes(sales, policy=policy).select(*CLASS_COLUMNS)
 
 
-def run_category_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_counts(run_classify_demand(spark, root))
+def run_category_counts(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reports.category_counts(run_classify_demand(spark, root, policy))
 
 
-def run_seasonal_avg_monthly(spark: SparkSession, root: str) -> DataFrame:
+def run_seasonal_avg_monthly(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "seasonal_avg_monthly")
-    return seasonal_avg_monthly(_materialized_sales(ws, root))
+    return seasonal_avg_monthly(_materialized_sales(ws, root, policy=policy), policy)
 
 
-def run_seasonal_forward_avg(spark: SparkSession, root: str) -> DataFrame:
-    return seasonal_forward_avg(_lines(spark, root), KEY)
+def run_seasonal_forward_avg(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return seasonal_forward_avg(_lines(spark, root, policy=policy), KEY, policy)
 
 
 # Forecast preparation -----------------------------------------------------
 
 
-def run_lead_time_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return fc.lead_time_forecast(tables.planner_forecasts(spark, root))
+def run_lead_time_forecast(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return fc.lead_time_forecast(tables.planner_forecasts(spark, root), policy)
 
 
-def run_forecast_totals(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_totals(tables.planner_forecasts(spark, root))
+def run_forecast_totals(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return fc.forecast_totals(tables.planner_forecasts(spark, root), policy)
 
 
-def run_exclude_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return fc.exclude_keywords(_stock(spark, root))
+def run_exclude_keywords(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return fc.exclude_keywords(_stock(spark, root), policy)
 
 
-def run_match_stock_history(spark: SparkSession, root: str) -> DataFrame:
-    return fc.match_stock_history(_stock(spark, root), _lines(spark, root))
+def run_match_stock_history(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return fc.match_stock_history(_stock(spark, root), _lines(spark, root, policy=policy))
 
 
-def run_forecast_routing(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_routing(_stock(spark, root), _lines(spark, root))
+def run_forecast_routing(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return fc.forecast_routing(_stock(spark, root), _lines(spark, root, policy=policy), policy)
 
 
-def run_complete_forecast(spark: SparkSession, root: str) -> DataFrame:
-    routing = fc.forecast_routing(_stock(spark, root), _lines(spark, root))
-    return fc.complete_forecast(routing, fc.lead_time_forecast(tables.planner_forecasts(spark, root)))
+def run_complete_forecast(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    routing = fc.forecast_routing(_stock(spark, root), _lines(spark, root, policy=policy), policy)
+    return fc.complete_forecast(routing, fc.lead_time_forecast(tables.planner_forecasts(spark, root), policy), policy)
 
 
 def run_holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
     return fc.holiday_calendar(tables.holidays(spark, root))
 
 
-def run_zero_fill_demand(spark: SparkSession, root: str) -> DataFrame:
+def run_zero_fill_demand(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "zero_fill_demand")
-    return fc.zero_fill_demand(_stock(spark, root), _materialized_sales(ws, root))
+    return fc.zero_fill_demand(_stock(spark, root), _materialized_sales(ws, root, policy=policy))
 
 
-def run_order_series(spark: SparkSession, root: str) -> DataFrame:
+def run_order_series(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "order_series")
-    return fc.order_series(_materialized_sales(ws, root))
+    return fc.order_series(_materialized_sales(ws, root, policy=policy))
 
 
 def run_series_id(spark: SparkSession, root: str) -> DataFrame:
     return fc.series_id(_stock(spark, root))
 
 
-def run_forecast_croston(spark: SparkSession, root: str) -> DataFrame:
+def run_forecast_croston(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "forecast_croston")
-    return forecast_croston(_stock(spark, root), _materialized_sales(ws, root))
+    return forecast_croston(_stock(spark, root), _materialized_sales(ws, root, policy=policy), policy)
 
 
 def run_forecast_seasonal(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -378,8 +378,8 @@ def run_policy_simulation(spark: SparkSession, root: str, policy: Policy = DEFAU
     return ws.save(policy_simulation(sales, reports, policy), "policy_simulation")
 
 
-def run_location_plan_recent90(spark: SparkSession, root: str) -> DataFrame:
-    plan = _plan(spark, root, Workspace.new(spark, "location_plan_recent90"), recent_days=90)
+def run_location_plan_recent90(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    plan = _plan(spark, root, Workspace.new(spark, "location_plan_recent90"), policy, recent_days=90)
     return plan.select(
         *KEY,
         "category",
@@ -398,29 +398,29 @@ def run_hub_order(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLIC
     return ws.save(planning.hub_order(plan, policy), "hub_order")
 
 
-def run_hub_order_net_once(spark: SparkSession, root: str) -> DataFrame:
+def run_hub_order_net_once(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "hub_order_net_once")
-    order = planning.hub_order(_plan(spark, root, ws), net_once=True)
+    order = planning.hub_order(_plan(spark, root, ws, policy), policy, net_once=True)
     return ws.save(order, "hub_order").select(
         "product", "category", "inventory_position", "total_system_ideal_requirement", "reorder_point", "reorder_qty"
     )
 
 
-def run_hub_order_signed(spark: SparkSession, root: str) -> DataFrame:
+def run_hub_order_signed(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "hub_order_signed")
-    order = planning.hub_order(_plan(spark, root, ws, signed=True))
+    order = planning.hub_order(_plan(spark, root, ws, policy, signed=True), policy)
     return ws.save(order, "hub_order").select(
         "product", "category", "inventory_position", "total_system_ideal_requirement", "annual_sales", "reorder_qty"
     )
 
 
-def run_hub_order_croston(spark: SparkSession, root: str) -> DataFrame:
+def run_hub_order_croston(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ws = Workspace.new(spark, "hub_order_croston")
-    sales = _materialized_sales(ws, root)
+    sales = _materialized_sales(ws, root, policy=policy)
     stock = ws.save(_stock(spark, root), "stock")
-    totals = croston_totals(stock, sales).select(*KEY, F.col("lead_time_qty").alias("forecast_qty"))
-    plan = ws.save(planning.location_plan(sales, stock, totals), "location_plan")
-    return ws.save(planning.hub_order(plan), "hub_order").select(
+    totals = croston_totals(stock, sales, policy).select(*KEY, F.col("lead_time_qty").alias("forecast_qty"))
+    plan = ws.save(planning.location_plan(sales, stock, totals, policy), "location_plan")
+    return ws.save(planning.hub_order(plan, policy), "hub_order").select(
         "product", "category", "inventory_position", "total_system_ideal_requirement", "lead_time_demand", "reorder_qty"
     )
 
@@ -434,36 +434,45 @@ def run_orders_csv(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLI
     return back.select("position", "product", "category", "reorder_qty", "total_system_ideal_requirement")
 
 
-def run_replenishment(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The scheduled run: load the voucher table and the raw export files into one
-    ledger, load stock, forecast every stocked key with the seasonal model, plan
-    every location, net the hub order and write the order file. Returns the order."""
+def run_replenishment(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY, ledger: str | None = None) -> DataFrame:
+    """The scheduled run: load the voucher table and the raw export files into the ledger,
+    load stock, forecast every stocked key with the seasonal model, plan every location,
+    net the hub order and write the order file. Returns the order.
+
+    ``ledger`` is the path of the ledger to add to, where earlier exports stay; without it the
+    run starts a new one. What the run drops, and the state of each export file, are written
+    beside its other tables. The model is fitted on daily totals: fitted on single lines it
+    would expect one line a day of even the rarest seller."""
     ws = Workspace.new(spark, "replenishment_run")
-    ledger = ws.path("ledger")
-    vouchers = tables.vouchers(spark, root)
+    ledger = ledger or ws.path("ledger")
+    vouchers, exports = tables.vouchers(spark, root), tables.stock_exports(spark, root)
     write_ledger(ingest_lines(vouchers, policy=policy), vouchers, ledger)
-    files = tables.sales_files(spark, root)
-    scanned = scan_sales_xml(files, policy.sales_file_glob)
-    write_ledger(ingest_lines(scanned, policy=policy), scanned, ledger)
+    ws.save(ingest_rejects(vouchers), "voucher_rejects")
+
+    parsed = ws.save(parsed_exports(tables.sales_files(spark, root), policy.sales_file_glob), "parsed_exports")
+    write_ledger(ingest_lines(vouchers_of(parsed), policy=policy), parsed, ledger)
+    ws.save(report_of(parsed), "file_report")
+    ws.save(run_rejects(vouchers_of(parsed, "file_id"), stock_rejects(exports)), "file_rejects")
+
     sales = read_ledger(spark, ledger)
-    stock = ws.save(_stock(spark, root), "stock")
-    forecast = ws.save(forecast_seasonal(sales, stock, tables.holidays(spark, root), policy), "forecast")
+    stock = ws.save(load_stock(exports), "stock")
+    forecast = ws.save(forecast_seasonal(sales, stock, tables.holidays(spark, root), policy, grain="daily"), "forecast")
     plan = ws.save(planning.location_plan(sales, stock, forecast, policy), "location_plan")
     order = ws.save(planning.hub_order(plan, policy), "hub_order")
     write_orders_csv(order, ws.path("orders"))
     return order
 
 
-def run_system_requirement(spark: SparkSession, root: str) -> DataFrame:
-    return planning.system_requirement(_plan(spark, root, Workspace.new(spark, "system_requirement")))
+def run_system_requirement(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return planning.system_requirement(_plan(spark, root, Workspace.new(spark, "system_requirement"), policy))
 
 
-def run_order_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.order_summary(run_hub_order(spark, root))
+def run_order_summary(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reports.order_summary(run_hub_order(spark, root, policy))
 
 
-def run_sort_plan(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sort_plan(_plan(spark, root, Workspace.new(spark, "sort_plan")))
+def run_sort_plan(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reports.sort_plan(_plan(spark, root, Workspace.new(spark, "sort_plan"), policy))
 
 
 def run_buffer_plan(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -487,12 +496,12 @@ def run_intermittent_plan(spark: SparkSession, root: str, policy: Policy = DEFAU
 # Reports ------------------------------------------------------------------
 
 
-def run_top_products(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_products(_lines(spark, root))
+def run_top_products(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reports.top_products(_lines(spark, root, policy=policy))
 
 
-def run_stock_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_throughput(_lines(spark, root), _stock(spark, root))
+def run_stock_throughput(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reports.stock_throughput(_lines(spark, root, policy=policy), _stock(spark, root))
 
 
 def run_profile_sales(spark: SparkSession, root: str) -> DataFrame:

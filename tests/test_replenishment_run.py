@@ -4,12 +4,14 @@ order rules, and the written order file is the returned order, line by line."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 from replenish.config import DEFAULT_POLICY as P
 from replenish.operators.planning import HUB_ORDER_COLUMNS
 from replenish.plans import jobs
+from replenish.plans.ledger import read_ledger, write_ledger
 from replenish.plans.orders import read_orders_csv
 from replenish.plans.workspace import checkpoint_root
 
@@ -41,3 +43,19 @@ def test_run_publishes_consistent_tables(spark, sf0001):
         (i, r.product, str(r.reorder_qty)) for i, r in enumerate(expected, start=1)
     ]
     assert open(csv, encoding="utf-8").readline().strip() == ",".join(HUB_ORDER_COLUMNS)
+
+
+def test_run_adds_to_a_ledger_and_publishes_rejects(spark, sf0001, tmp_path):
+    ledger = f"{tmp_path}/ledger"
+    # A made-up earlier export, which the run's tables don't hold.
+    earlier = spark.createDataFrame([(dt.date(2025, 6, 1), "OLD", "Shop", 4.0, "old.xml")], "sale_date date, product string, location string, quantity double, source_file string")
+    write_ledger(earlier, earlier, ledger)
+    jobs.run_replenishment(spark, sf0001, ledger=ledger)
+    sales = read_ledger(spark, ledger)
+    assert sales.where("source_file = 'old.xml'").count() == 1 and sales.count() > 1
+    runs = glob.glob(os.path.join(_local(checkpoint_root(spark)), "runs", "replenishment_run-*"))
+    table = lambda name: spark.read.parquet(os.path.join(max(runs, key=os.path.getmtime), name))
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(table("file_rejects")) == rows(jobs.run_run_rejects(spark, sf0001))
+    assert rows(table("file_report")) == rows(jobs.run_ingest_file_report(spark, sf0001))
+    assert rows(table("voucher_rejects")) == rows(jobs.run_ingest_rejects(spark, sf0001))
