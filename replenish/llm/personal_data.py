@@ -1,11 +1,13 @@
-"""Finds personal data in texts: by format, and by the words it stands behind.
+"""Finds personal data in texts: by format, and by the words around it.
 
 Strict formats find most e-mail addresses, IP addresses, card and telephone
-numbers. These seeds show behind which words such data stand ("call", "mail to").
-A word and the looser candidates behind it form a graph: a word is as reliable as
-the share of its candidates that are known, and a candidate as credible as the most reliable
-word before it. After a few rounds, reliable words vouch for candidates that no
-strict format covers, such as a telephone number without a country code.
+numbers. These seeds show between which words such data stand ("call ...", "phone no
+...", "... is my number"). Such a pattern, the one or two words before or the word after,
+and the looser candidates that it meets form a graph: a pattern is as reliable as the share
+of its candidates that are known, and a candidate as credible as the most reliable of its
+other patterns, so that no pattern vouches for itself. After a few rounds, reliable
+patterns vouch for candidates that no strict format covers, such as a telephone number
+without a country code.
 
 Everything is an expression of Spark's own, with no Python in the tasks."""
 
@@ -38,8 +40,8 @@ KINDS = list(FORMATS)
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """``rounds`` of scoring; ``least_seeds``: distinct known data that a word must
-    stand before; ``least_score``: reliability it must reach."""
+    """``rounds`` of scoring; ``least_seeds``: distinct known data that a pattern must
+    have met; ``least_score``: reliability it must reach."""
 
     rounds: int = 3
     least_seeds: int = 5
@@ -70,11 +72,23 @@ def _holds(kind: str, x: Column) -> Column:
     }[kind]
 
 
-_SPAN = "array<struct<kind:int,start:long,end:long,value:string,before:string>>"
+_SPAN = "array<struct<kind:int,start:long,end:long,value:string,patterns:array<string>>>"
+
+#: The last word and the last two words before a candidate, and the first word after it.
+LAST_WORD = r"(?s)\A(?:.*\P{L})?(\p{L}++)[^\p{L}\p{N}]*+\z"
+LAST_TWO = r"(?s)\A(?:.*\P{L})?(\p{L}++[^\p{L}\p{N}]++\p{L}++)[^\p{L}\p{N}]*+\z"
+NEXT_WORD = r"\A[^\p{L}\p{N}]*+(\p{L}++)"
+
+
+def _patterns(before: Column, after: Column) -> Column:
+    """The patterns that a candidate fits, "*" standing for itself."""
+    words = lambda text, pattern: F.regexp_replace(F.lower(F.regexp_extract(text, pattern, 1)), r"\P{L}++", " ")
+    found = F.array(F.concat(words(before, LAST_WORD), F.lit(" *")), F.concat(words(before, LAST_TWO), F.lit(" *")), F.concat(F.lit("* "), words(after, NEXT_WORD)))
+    return F.filter(found, lambda pattern: F.length(pattern) > 2)
 
 
 def _spans(text: str, found: str, pattern: str, kind: int) -> Column:
-    """All matches with their code-point positions and the word before each. The
+    """All matches with their code-point positions and patterns. The
     pieces between matches give the positions."""
     gaps = F.split(text, pattern)
     step = lambda acc, pair: F.struct(
@@ -84,12 +98,13 @@ def _spans(text: str, found: str, pattern: str, kind: int) -> Column:
             F.array(
                 F.struct(
                     F.lit(kind).alias("kind"), (acc["at"] + F.length(pair["gap"])).alias("start"), (acc["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("end"), pair["value"].alias("value"),
-                    F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(40)), r"(\p{L}++)[^\p{L}\p{N}]*+$", 1)).alias("before"),
+                    _patterns(pair["gap"], pair["next"]).alias("patterns"),
                 )
             ),
         ).cast(_SPAN).alias("out"),
     )
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), F.col(found), lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+    around = F.zip_with(F.slice(gaps, 1, F.size(found)), F.slice(gaps, 2, F.size(found)), lambda g, n: F.struct(g.alias("gap"), n.alias("next")))
+    pairs = F.zip_with(around, F.col(found), lambda g, v: F.struct(g["gap"].alias("gap"), g["next"].alias("next"), v.alias("value")))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("out"))
     return F.when(F.size(found) == 0, F.array().cast(_SPAN)).otherwise(F.aggregate(pairs, start, step, lambda acc: acc["out"]))
 
@@ -108,23 +123,24 @@ def _listed(spans: Column) -> Column:
 
 
 def vouched(seen: DataFrame, rule: Bootstrap, work: Workspace) -> DataFrame:
-    """The candidates of ``seen(kind, before, value, seed, ...)`` behind reliable words.
+    """The candidates of ``seen(kind, pattern, value, seed, ...)`` that fit a reliable pattern.
 
-    Words are scored over distinct data, so a line that repeats a thousand times
+    Patterns are scored over distinct data, so a line that repeats a thousand times
     counts once. Seeds are certain; other scores start at nought."""
-    graph = work.save(seen.where("before <> ''").groupBy("kind", "before", "value").agg(F.max(F.col("seed").cast("double")).alias("score")), "graph")
-    words = None
-    for i in range(rule.rounds):
-        known = graph if words is None else graph.join(words.select("kind", "before", F.col("score").alias("word")), ["kind", "before"])
-        if words is not None:
-            best = known.groupBy("kind", "value").agg(F.greatest(F.max("score"), F.max("word")).alias("best"))
-            known = graph.join(best, ["kind", "value"]).select("kind", "before", "value", "best", "score")
-        else:
-            known = known.withColumn("best", F.col("score"))
-        words = known.groupBy("kind", "before").agg((F.sum("best") / F.count("*")).alias("score"), F.sum(F.floor("score")).alias("seeds"))
-        words = work.save(words, f"words-{i}")
-    reliable = words.where((F.col("seeds") >= rule.least_seeds) & (F.col("score") >= rule.least_score)).select("kind", "before")
-    return seen.where("NOT seed").join(reliable, ["kind", "before"], "left_semi")
+    graph = work.save(seen.groupBy("kind", "pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")), "graph")
+    scores = lambda known: known.groupBy("kind", "pattern").agg((F.sum("score") / F.count("*")).alias("reliable"), F.sum("seed").alias("seeds"))
+    patterns = work.save(scores(graph.withColumn("score", F.col("seed"))), "patterns-0")
+    for i in range(1, rule.rounds):
+        rated = graph.join(patterns.select("kind", "pattern", "reliable"), ["kind", "pattern"])
+        # The best pattern of each candidate, and the best of the others for that one itself.
+        best = rated.groupBy("kind", "value").agg(F.max(F.struct("reliable", "pattern")).alias("best"))
+        rated = rated.join(best, ["kind", "value"])
+        other = F.max(F.when(F.col("pattern") != F.col("best.pattern"), F.col("reliable")))
+        second = rated.groupBy("kind", "value").agg(F.coalesce(other, F.lit(0.0)).alias("second"))
+        vote = F.when(F.col("pattern") == F.col("best.pattern"), F.col("second")).otherwise(F.col("best.reliable"))
+        patterns = work.save(scores(rated.join(second, ["kind", "value"]).withColumn("score", F.greatest("seed", vote))), f"patterns-{i}")
+    reliable = patterns.where((F.col("seeds") >= rule.least_seeds) & (F.col("reliable") >= rule.least_score)).select("kind", "pattern")
+    return seen.where("NOT seed").join(reliable, ["kind", "pattern"], "left_semi")
 
 
 def personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFrame:
@@ -143,7 +159,7 @@ def personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFrame:
     found = work.save(loose.select("doc_id", "version", "strict", free.alias("loose")), "found")
 
     each = lambda column, seed: found.select("doc_id", "version", F.explode(column).alias("span"), F.lit(seed).alias("seed"))
-    seen = each("strict", True).union(each("loose", False)).select("doc_id", "version", "span", "span.kind", "span.before", "span.value", "seed")
+    seen = each("strict", True).union(each("loose", False)).select("doc_id", "version", "span", "span.kind", F.explode("span.patterns").alias("pattern"), "span.value", "seed")
     more = vouched(seen, rule, work).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("span").alias("more"))
     rows = found.join(more, found["doc_id"].eqNullSafe(more["_doc"]) & (found["version"] == more["_version"]), "left")
     count = lambda k: F.size(F.filter("strict", lambda s: s["kind"] == KINDS.index(k))).cast("long").alias(f"n_{k}")

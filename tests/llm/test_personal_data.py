@@ -48,3 +48,29 @@ def test_reliable_words_vouch_for_numbers_without_country_code(spark, sf0001):
     got = {r.doc_id: r.spans for r in personal_data(docs).collect()}
     assert got[40] == "phone:5:13" and got[41] == got[42] == "" and got[0].count(":") == 2
     assert document_personal_data(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+
+
+def test_no_pattern_vouches_for_itself(spark):
+    """Invented: behind "ref" stand nine telephone numbers known from elsewhere and eleven order numbers."""
+    texts = [f"ref +1 555 010 {1000 + i}." for i in range(9)] + [f"ref 55501{i:02}77." for i in range(11)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data(docs).collect()}
+    assert all(got[i] for i in range(9)) and not any(got[i] for i in range(9, 20))
+
+
+def test_recall_and_precision_of_planted_contexts(spark):
+    """Invented numbers and addresses between phrases that mark them, and numbers of the same shape between others."""
+    r = random.Random(5)
+    filler = lambda: " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(r.randrange(3, 9)))
+    number = lambda: f"{r.randrange(200, 999)} {r.randrange(200, 999)} {r.randrange(1000, 9999)}"
+    marks = ["my phone no {}", "{} is my number", "call {}", "batch no {}", "lot {}", "{} were sold"]
+    texts, planted = [], set()
+    for i in range(1200):
+        mark = marks[i % 6]
+        strict_one = i % 6 < 3 and r.random() < 0.9
+        texts.append(f"{filler()}. {mark.format(('+1 ' if strict_one else '') + number())}, {filler()}")
+        if i % 6 < 3:
+            planted.add(i)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id for x in personal_data(docs).collect() if "phone" in x.spans}
+    assert len(found & planted) >= 0.95 * len(planted) and len(found - planted) <= 0.01 * len(texts)
