@@ -13,8 +13,8 @@ together, they are not told apart on sparse series: effects near zero on the man
 empty days let the trend grow without bound.
 
 Spark does the data work: routing, per-day aggregation, the holiday join and
-the forecast horizon are DataFrame operations, and each series is fitted in a
-``groupBy(...).applyInPandas`` task. A series reaches its task as one row per
+the forecast horizon are DataFrame operations, and the series of a partition are
+fitted some at a time, as stacks of small matrices. A series reaches its task as one row per
 day (count, mean, maximum and squared deviations of that day's lines), so its size
 is bounded by the calendar, not by how busy the product is, and the fit is the same
 as with one row per line.
@@ -22,10 +22,12 @@ as with one row per line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,33 +50,140 @@ NOISE_FLOOR = 1e-4
 # The trend is solved again with new weights until it moves by less than this.
 TOLERANCE = 1e-4
 MAX_ROUNDS = 2000
+# Rows whose series are fitted together.
+ROWS_AT_ONCE = 30_000
 
 OUTPUT_SCHEMA = "product string, location string, ds date, yhat double, status string, setting int"
 
 
+class Days(NamedTuple):
+    """Days of several series in one line: ``bounds[i]:bounds[i + 1]`` are those of series i.
+    ``holidays`` has one column per name, 1 where the day has it."""
+
+    day: np.ndarray
+    holidays: np.ndarray
+    bounds: np.ndarray
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """One value of each series on all its days."""
+        return np.repeat(values, np.diff(self.bounds), axis=0)
+
+    def reduced(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """One value for each series, 0 for one without days."""
+        out, some = np.zeros(len(self.bounds) - 1), np.diff(self.bounds) > 0
+        if some.any():
+            out[some] = how.reduceat(values, self.bounds[:-1][some])
+        return out
+
+
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     k = np.arange(1, order + 1)
     angle = 2.0 * np.pi * np.outer(days / period, k)
     return np.hstack([np.sin(angle), np.cos(angle)])
 
 
-def _trend_design(t: np.ndarray, changepoints: np.ndarray) -> np.ndarray:
-    hinge = np.maximum(t[:, None] - changepoints[None, :], 0.0)
-    return np.hstack([np.ones((len(t), 1)), t[:, None], hinge])
+def _effects(at: Days) -> np.ndarray:
+    days, place = np.unique(at.day, return_inverse=True)
+    return np.hstack([np.hstack([_fourier(days, *YEARLY), _fourier(days, *WEEKLY)])[place], at.holidays])
+
+
+def _changepoints(t: np.ndarray) -> np.ndarray:
+    """Changepoints at even shares of the early days; those that a short history lacks are never reached."""
+    early = np.unique(t[t <= CHANGEPOINT_RANGE])
+    n = min(MAX_CHANGEPOINTS, max(len(early) - 1, 0))
+    out = np.full(MAX_CHANGEPOINTS, np.inf)
+    if n:
+        out[:n] = np.interp(np.linspace(0, len(early) - 1, n + 2)[1:-1], np.arange(len(early)), early)
+    return out
 
 
-def _fit_trend(a: np.ndarray, y: np.ndarray, w: np.ndarray, noise: float, changepoint_prior: float) -> np.ndarray:
-    """Penalised least squares, reweighted until it settles on the Laplace prior's optimum."""
-    aw = a * w[:, None]
-    lhs, rhs = a.T @ aw, aw.T @ y
-    theta = np.zeros(a.shape[1])
+def _solve(a: np.ndarray, b: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Solves one penalised system for each series, with NaN for a singular one."""
+    a, k = a.copy(), np.arange(a.shape[1])
+    a[:, k, k] += penalty
+    try:
+        return np.linalg.solve(a, b[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        if len(a) == 1:
+            return np.full(b.shape, np.nan)
+        return np.concatenate([_solve(a[i : i + 1], b[i : i + 1], np.zeros(1)) for i in range(len(a))])
+
+
+def _normal(x: np.ndarray, w: np.ndarray, y: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted normal equations of each series."""
+    xw, n = x * w[:, None], x.shape[1]
+    lhs, rhs = np.empty((len(bounds) - 1, n, n)), np.empty((len(bounds) - 1, n))
+    for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+        np.matmul(xw[start:end].T, x[start:end], out=lhs[i])
+        np.matmul(y[start:end], xw[start:end], out=rhs[i])
+    return lhs, rhs
+
+
+def _fit_trends(lhs: np.ndarray, rhs: np.ndarray, noise: np.ndarray, changepoint_prior: float) -> np.ndarray:
+    """Penalised least squares, reweighted until each series settles on the Laplace prior's
+    optimum; NaN for those that do not."""
+    out, left = np.full(rhs.shape, np.nan), np.arange(len(rhs))
+    theta, penalty = np.zeros(rhs.shape), np.full(rhs.shape, TREND_PRIOR**-2)
     for _ in range(MAX_ROUNDS):
-        slopes = changepoint_prior * np.sqrt(theta[2:] ** 2 + 1e-6)
-        new = np.linalg.solve(lhs + noise * np.diag(np.concatenate([np.full(2, TREND_PRIOR**-2), 1.0 / slopes])), rhs)
-        if np.max(np.abs(new - theta)) < TOLERANCE:
-            return new
+        if not len(left):
+            break
+        penalty[:, 2:] = 1.0 / (changepoint_prior * np.sqrt(theta[:, 2:] ** 2 + 1e-6))
+        new = _solve(lhs, rhs, noise[:, None] * penalty)
+        settled = np.max(np.abs(new - theta), axis=1) < TOLERANCE
         theta = new
-    raise ValueError("the trend does not settle")
+        if settled.any():
+            out[left[settled]] = new[settled]
+            left, lhs, rhs, noise, theta, penalty = (x[~settled] for x in (left, lhs, rhs, noise, theta, penalty))
+    return out
+
+
+def fit_all(
+    past: Days, y: np.ndarray, w: np.ndarray, within: np.ndarray, scale: np.ndarray, future: Days, settings: Sequence[Policy]
+) -> np.ndarray:
+    """Fits many series at once under each of the settings: one row of predictions for all
+    ``future`` days per setting, NaN for a series that cannot be fitted. ``y`` is the mean of
+    each past day, ``w`` its number of observations, ``within`` the sum of their squared
+    deviations from the mean; ``scale`` has one value per series."""
+    t0 = past.reduced(np.minimum, past.day)
+    span = past.reduced(np.maximum, past.day) - t0
+    empty, usable = scale <= 0, (scale > 0) & (span > 0)
+    scale, span = np.where(usable, scale, 1.0), np.where(usable, span, 1.0)
+    since = lambda at: (at.day - at.spread(t0)) / at.spread(span)
+    t = since(past)
+    points = np.array([_changepoints(t[i:j]) for i, j in zip(past.bounds[:-1], past.bounds[1:])]).reshape(-1, MAX_CHANGEPOINTS)
+    design = lambda at, t: np.hstack([np.ones((len(t), 1)), t[:, None], np.maximum(t[:, None] - at.spread(points), 0.0)])
+    past_trend, future_trend = design(past, t), design(future, since(future))
+    past_effects, future_effects = _effects(past), _effects(future)
+
+    ys = y / past.spread(scale)
+    total = np.maximum(past.reduced(np.add, w), 1e-300)
+    mean = past.reduced(np.add, w * ys) / total
+    noise = (past.reduced(np.add, w * (ys - past.spread(mean)) ** 2) + past.reduced(np.add, within) / scale**2) / total
+    noise = np.maximum(noise, NOISE_FLOOR)
+    trend_equations = _normal(past_trend, w, ys, past.bounds)
+    squares: dict[tuple, np.ndarray] = {}
+    trends: dict[float, np.ndarray] = {}
+
+    out = np.empty((len(settings), len(future.day)))
+    for row, policy in zip(out, settings):
+        if policy.changepoint_prior not in trends:
+            trends[policy.changepoint_prior] = _fit_trends(*trend_equations, noise, policy.changepoint_prior)
+        theta = trends[policy.changepoint_prior]
+        level = lambda at, x: np.maximum(np.einsum("ij,ij->i", x, at.spread(theta)), 0.0)
+        g, ahead = level(past, past_trend), level(future, future_trend)
+        # What one unit of an effect is worth on a day.
+        weight = {"multiplicative": lambda trend: trend, "additive": np.ones_like}[policy.seasonality]
+        same = policy.changepoint_prior, policy.seasonality
+        if same not in squares:
+            squares[same] = _normal(past_effects * weight(g)[:, None], w, ys - g, past.bounds)
+        prior = np.full(past_effects.shape[1], policy.seasonal_prior)
+        prior[len(prior) - past.holidays.shape[1] :] = policy.holiday_prior
+        beta = _solve(*squares[same], noise[:, None] / prior**2)
+        row[:] = future.spread(scale) * (ahead + weight(ahead) * np.einsum("ij,ij->i", future_effects, future.spread(beta)))
+        failed = ~usable | (future.reduced(np.add, (~np.isfinite(row)).astype(float)) > 0)
+        row[future.spread(failed)] = np.nan
+        row[future.spread(empty)] = 0.0
+    return out
 
 
 def fit_series(
@@ -87,87 +196,52 @@ def fit_series(
     future_days: np.ndarray,
     future_holidays: np.ndarray,
     policy: Policy = DEFAULT_POLICY,
-    trends: dict[float, np.ndarray] | None = None,
 ) -> np.ndarray:
-    """Fits the history (``days`` as day numbers, ``y`` the per-day mean, ``w`` the
-    number of observations, ``within`` the sum of their squared deviations from the
-    mean) and predicts ``future_days``. ``trends`` keeps the trend of each changepoint
-    prior between fits of the same series. Raises ``ValueError`` when the series cannot
-    be fitted."""
-    if scale <= 0:
-        return np.zeros(len(future_days))
-    t0, span = days.min(), days.max() - days.min()
-    if span <= 0:
-        raise ValueError("all observations on one day")
-    ys = y / scale
-    t = (days - t0) / span
-    hist_t = np.unique(t[t <= CHANGEPOINT_RANGE])
-    n_cp = int(min(MAX_CHANGEPOINTS, max(len(hist_t) - 1, 0)))
-    cps = np.quantile(hist_t, np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp > 0 else np.array([])
-    noise = (np.sum(w * (ys - np.average(ys, weights=w)) ** 2) + np.sum(within) / scale**2) / np.sum(w)
-    noise = max(float(noise), NOISE_FLOOR)
-    trends = {} if trends is None else trends
-    if policy.changepoint_prior not in trends:
-        trends[policy.changepoint_prior] = _fit_trend(_trend_design(t, cps), ys, w, noise, policy.changepoint_prior)
-    theta = trends[policy.changepoint_prior]
-
-    trend = lambda at: np.maximum(_trend_design((at - t0) / span, cps) @ theta, 0.0)
-    effects = lambda at, special: np.hstack([_fourier(at, *YEARLY), _fourier(at, *WEEKLY), special])
-    # What one unit of an effect is worth on a day.
-    weight = {"multiplicative": trend, "additive": np.ones_like}[policy.seasonality]
-    g = trend(days)
-    x = effects(days, holidays) * weight(days)[:, None]
-    prior = np.full(x.shape[1], policy.seasonal_prior)
-    prior[x.shape[1] - holidays.shape[1] :] = policy.holiday_prior
-    xw = x * w[:, None]
-    beta = np.linalg.solve(x.T @ xw + np.diag(noise / prior**2), xw.T @ (ys - g))
-    pred = scale * (trend(future_days) + weight(future_days) * (effects(future_days, future_holidays) @ beta))
-    if not np.all(np.isfinite(pred)):
-        raise ValueError("prediction is not finite")
+    """:func:`fit_all` for one series. Raises ``ValueError`` when it cannot be fitted."""
+    past = Days(days, holidays, np.array([0, len(days)]))
+    future = Days(future_days, future_holidays, np.array([0, len(future_days)]))
+    pred = fit_all(past, y, w, within, np.array([scale]), future, [policy])[0]
+    if np.isnan(pred).any():
+        raise ValueError("the series cannot be fitted")
     return pred
 
 
-def _indicators(holidays: pd.Series, names: list[str]) -> np.ndarray:
+def _indicators(holidays: pa.Array) -> np.ndarray:
     """One row per day and one column per name: 1 where the day has it."""
-    found = holidays.reset_index(drop=True).explode().dropna()
-    found = found[found.isin(names)]
-    out = np.zeros((len(holidays), len(names)))
-    out[found.index.to_numpy(int), pd.Index(names).get_indexer(found)] = 1.0
+    names = pc.list_flatten(holidays).dictionary_encode()
+    out = np.zeros((len(holidays), len(names.dictionary)))
+    out[pc.list_parent_indices(holidays).to_numpy(), names.indices.to_numpy()] = 1.0
     return out
 
 
-def _fit_group(pdf: pd.DataFrame, settings: Sequence[Policy] = (DEFAULT_POLICY,)) -> pd.DataFrame:
-    """Fits one series under each of the settings and predicts its future rows."""
-    pdf = pdf.sort_values(["is_future", "day", "y"], kind="mergesort")
-    hist, fut = pdf[~pdf["is_future"]], pdf[pdf["is_future"]]
-    names = sorted(hist["holidays"].explode().dropna().unique())
-    series = [
-        *(hist[c].to_numpy(float) for c in ("day", "y", "w", "within")),
-        float(hist["ymax"].max()) if len(hist) else 0.0,
-        _indicators(hist["holidays"], names),
-        fut["day"].to_numpy(float),
-        _indicators(fut["holidays"], names),
-    ]
-    trends: dict[float, np.ndarray] = {}
-    fits = []
-    for setting, policy in enumerate(settings):
-        try:
-            yhat, status = fit_series(*series, policy, trends), FIT
-        except (ValueError, np.linalg.LinAlgError):
-            yhat, status = np.full(len(fut), np.nan), FIT_FAILED
-        fits.append(
-            pd.DataFrame(
-                {
-                    "product": pdf["product"].iloc[0],
-                    "location": pdf["location"].iloc[0],
-                    "ds": fut["ds"].to_numpy(),
-                    "yhat": yhat,
-                    "status": status,
-                    "setting": setting,
-                }
-            )
-        )
-    return pd.concat(fits)
+def _starts(rows: pa.Table) -> np.ndarray:
+    """Where each series begins in rows that are sorted by series."""
+    new = np.zeros(len(rows), bool)
+    new[:1] = True
+    for key in KEY:
+        new[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy()
+    return np.flatnonzero(new)
+
+
+def _predicted(rows: pa.Table, starts: np.ndarray, settings: Sequence[Policy]) -> Iterator[pa.RecordBatch]:
+    """The future days of whole series under each of the settings."""
+    ahead = rows["is_future"].to_numpy()
+    numbers = {c: rows[c].to_numpy().astype(float) for c in ("day", "y", "w", "within", "ymax")}
+    holidays = _indicators(rows["holidays"].combine_chunks())
+    holidays = holidays[:, holidays[~ahead].any(axis=0)]
+
+    def days(of: np.ndarray) -> Days:
+        return Days(numbers["day"][of], holidays[of], np.concatenate([[0], np.cumsum(of)])[np.append(starts, len(of))])
+
+    past, future = days(~ahead), days(ahead)
+    y, w, within, top = (numbers[c][~ahead] for c in ("y", "w", "within", "ymax"))
+    found = rows.select([*KEY, "ds"]).filter(pa.array(ahead))
+    for setting, yhat in enumerate(fit_all(past, y, w, within, past.reduced(np.maximum, top), future, settings)):
+        failed = np.isnan(yhat)
+        out = found.append_column("yhat", pa.array(yhat, mask=failed)).append_column("status", pa.array(np.where(failed, FIT_FAILED, FIT)))
+        yield from out.append_column("setting", pa.array(np.full(len(yhat), setting, np.int32))).to_batches()
+
+
 
 
 def model_input(
@@ -247,8 +321,27 @@ def model_input(
 
 def fitted(rows: DataFrame, settings: Sequence[Policy]) -> DataFrame:
     """Daily predictions for every key of :func:`model_input` under each of the settings,
-    told apart by ``setting``, the place in the list. A key's history reaches its task once."""
-    return by_series(rows, *KEY).groupBy(*KEY).applyInPandas(lambda pdf: _fit_group(pdf, settings), OUTPUT_SCHEMA)
+    told apart by ``setting``, the place in the list. A key's history reaches its task once,
+    and a task fits the keys of some thousand rows together."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            kept.append(batch)
+            if sum(map(len, kept)) >= ROWS_AT_ONCE:
+                rows = pa.Table.from_batches(kept)
+                starts = _starts(rows)
+                if len(starts) > 1:
+                    # The last series may go on in the next batch.
+                    yield from _predicted(rows[: starts[-1]], starts[:-1], settings)
+                    kept = rows[starts[-1] :].to_batches()
+        if kept:
+            rows = pa.Table.from_batches(kept)
+            yield from _predicted(rows, _starts(rows), settings)
+
+    columns = [*KEY, "ds", "is_future", "day", "y", "w", "within", "ymax", "holidays"]
+    ordered = by_series(rows.select(*columns), *KEY).sortWithinPartitions(*KEY, "is_future", "day", "y")
+    return ordered.mapInArrow(fit, OUTPUT_SCHEMA)
 
 
 def lead_time_totals(daily: DataFrame, *grain: str) -> DataFrame:

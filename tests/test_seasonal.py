@@ -7,8 +7,11 @@ import datetime as dt
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from replenish.config import DEFAULT_POLICY
-from replenish.operators.seasonal import fit_series, forecast_seasonal, forecast_seasonal_daily
+from replenish.operators.partitioning import by_series, model_partitions
+from replenish.operators.seasonal import Days, fit_all, fit_series, forecast_seasonal, forecast_seasonal_daily
 
 
 def planted(days: np.ndarray, holiday: np.ndarray) -> np.ndarray:
@@ -97,3 +100,31 @@ def test_sparse_series_do_not_run_away():
         none = lambda x: np.zeros((len(x), 0))
         pred = fit_series(days, y, np.ones_like(y), np.zeros_like(y), 60.0, none(days), future, none(future))
         assert np.maximum(pred, 0).sum() < 2 * y.sum()
+
+
+def test_series_fitted_together_equal_each_alone():
+    """Made-up series of many lengths, one of a single day and one without sales."""
+    rng, series = np.random.default_rng(11), []
+    for n in (900, 1, 40, 3, 300, 60, 2):
+        days = np.sort(rng.choice(np.arange(19000.0, 20200.0), n, replace=False))
+        series.append((days, rng.integers(1, 9, n) * float(n != 60), rng.integers(1, 4, n).astype(float), rng.random((n, 2)).round()))
+    future = np.arange(20200.0, 20245.0)
+    ahead = rng.random((45, 2)).round()
+    ends = np.cumsum([0, *(len(x[0]) for x in series)])
+    days, y, w, holidays = (np.concatenate(x) for x in zip(*series))
+    settings = [DEFAULT_POLICY, DEFAULT_POLICY.with_(seasonality="additive", holiday_prior=10.0)]
+    later = Days(np.tile(future, 7), np.tile(ahead, (7, 1)), np.arange(8) * 45)
+    scale = np.array([x[1].max() for x in series])
+    got = fit_all(Days(days, holidays, ends), y, w, np.zeros(len(y)), scale, later, settings).reshape(2, 7, 45)
+    for policy, found in zip(settings, got):
+        for (d, units, n, special), top, pred in zip(series, scale, found):
+            if len(d) == 1:
+                assert np.isnan(pred).all()
+            else:
+                assert np.allclose(pred, fit_series(d, units, n, np.zeros(len(d)), top, special, future, ahead, policy))
+
+
+def test_series_stay_spread_after_a_join(spark):
+    keys = spark.range(500).select(F.col("id").alias("key"))
+    joined = keys.hint("merge").join(keys.withColumn("other", F.lit(1)), "key")
+    assert by_series(joined, "key").select(F.spark_partition_id()).distinct().count() == model_partitions(joined)
