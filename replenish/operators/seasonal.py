@@ -12,7 +12,7 @@ its maximum. The trend is fitted first and the effects then relative to it. Fitt
 together, they are not told apart on sparse series: effects near zero on the many
 empty days let the trend grow without bound.
 
-Spark does the data work: routing, per-day aggregation, the holiday join and
+Spark does the data work: routing, per-day aggregation, the holiday calendar and
 the forecast horizon are DataFrame operations, and the series of a partition are
 fitted some at a time, as stacks of small matrices. A series reaches its task as one row per
 day (count, mean, maximum and squared deviations of that day's lines), so its size
@@ -28,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, Policy
@@ -50,8 +50,8 @@ NOISE_FLOOR = 1e-4
 # The trend is solved again with new weights until it moves by less than this.
 TOLERANCE = 1e-4
 MAX_ROUNDS = 2000
-# Rows whose series are fitted together.
-ROWS_AT_ONCE = 30_000
+# Days whose series are fitted together.
+DAYS_AT_ONCE = 30_000
 
 OUTPUT_SCHEMA = "product string, location string, ds date, yhat double, status string, setting int"
 
@@ -206,11 +206,12 @@ def fit_series(
     return pred
 
 
-def _indicators(holidays: pa.Array) -> np.ndarray:
+def _indicators(day: np.ndarray, calendar: list[dict]) -> np.ndarray:
     """One row per day and one column per name: 1 where the day has it."""
-    names = pc.list_flatten(holidays).dictionary_encode()
-    out = np.zeros((len(holidays), len(names.dictionary)))
-    out[pc.list_parent_indices(holidays).to_numpy(), names.indices.to_numpy()] = 1.0
+    column = {name: i for i, name in enumerate(sorted({h["name"] for h in calendar}))}
+    out = np.zeros((len(day), len(column)))
+    for h in calendar:
+        out[day == h["day"], column[h["name"]]] = 1.0
     return out
 
 
@@ -225,23 +226,38 @@ def _starts(rows: pa.Table) -> np.ndarray:
 
 def _predicted(rows: pa.Table, starts: np.ndarray, settings: Sequence[Policy]) -> Iterator[pa.RecordBatch]:
     """The future days of whole series under each of the settings."""
-    ahead = rows["is_future"].to_numpy()
-    numbers = {c: rows[c].to_numpy().astype(float) for c in ("day", "y", "w", "within", "ymax")}
-    holidays = _indicators(rows["holidays"].combine_chunks())
+    n = rows["days"].to_numpy()
+    first = np.cumsum(n) - n
+    of = np.repeat(np.arange(len(n)), n)
+    since = np.arange(len(of)) - first[of]
+    day, ahead = rows["day"].to_numpy()[of] + since, rows["is_future"].to_numpy()[of]
+    numbers = {c: rows[c].to_numpy().astype(float)[of] for c in ("y", "w", "within", "ymax")}
+    for c in ("y", "ymax"):
+        numbers[c][since > 0] = 0.0
+    # Each series has one row for its future days, and all of these have the same calendar.
+    holidays = _indicators(day, rows["holidays"].drop_null()[0].as_py())
     holidays = holidays[:, holidays[~ahead].any(axis=0)]
 
-    def days(of: np.ndarray) -> Days:
-        return Days(numbers["day"][of], holidays[of], np.concatenate([[0], np.cumsum(of)])[np.append(starts, len(of))])
+    def days(which: np.ndarray) -> Days:
+        bounds = np.concatenate([[0], np.cumsum(which)])[np.append(first[starts], len(which))]
+        return Days(day[which].astype(float), holidays[which], bounds)
 
     past, future = days(~ahead), days(ahead)
     y, w, within, top = (numbers[c][~ahead] for c in ("y", "w", "within", "ymax"))
-    found = rows.select([*KEY, "ds"]).filter(pa.array(ahead))
+    found = rows.select(list(KEY)).take(pa.array(of[ahead])).append_column("ds", pa.array(day[ahead].astype(np.int32)).cast(pa.date32()))
     for setting, yhat in enumerate(fit_all(past, y, w, within, past.reduced(np.maximum, top), future, settings)):
         failed = np.isnan(yhat)
         out = found.append_column("yhat", pa.array(yhat, mask=failed)).append_column("status", pa.array(np.where(failed, FIT_FAILED, FIT)))
         yield from out.append_column("setting", pa.array(np.full(len(yhat), setting, np.int32))).to_batches()
 
 
+def _some_at_a_time(rows: pa.Table, starts: np.ndarray, settings: Sequence[Policy]) -> Iterator[pa.RecordBatch]:
+    """:func:`_predicted` for whole series of about ``DAYS_AT_ONCE`` days together."""
+    before = np.concatenate([[0], np.cumsum(rows["days"].to_numpy())])[starts]
+    cuts = np.flatnonzero(np.diff(before // DAYS_AT_ONCE, prepend=-1))
+    ends = np.append(starts, len(rows))
+    for i, j in zip(cuts, np.append(cuts[1:], len(starts))):
+        yield from _predicted(rows[ends[i] : ends[j]], starts[i:j] - starts[i], settings)
 
 
 def model_input(
@@ -253,9 +269,13 @@ def model_input(
     origin: Column | None = None,
     routing: DataFrame | None = None,
 ) -> DataFrame:
-    """History and horizon rows of every key routed to a fit (``routing`` as
+    """History and horizon of every key routed to a fit (``routing`` as
     computed by :func:`forecast_routing`, computed here when not given).
 
+    A row stands for ``days`` days from ``day`` on, all but the first without sales, so that
+    zero days and the horizon are only spelt out where a series is fitted. The row of the
+    horizon carries the calendar of holidays.
+
     ``grain="line"``: one row per sale day with the day's line count as weight
     and mean line quantity as target, the horizon starting after each key's last
     sale, or after ``origin``. ``grain="daily"``: daily totals with zero days from the key's first sale
@@ -272,75 +292,53 @@ def model_input(
         F.max("quantity").alias("top"),
     )
     per_day = per_day.join(fit_keys, list(KEY), "left_semi")
+    number = lambda date: F.datediff(date, F.lit("1970-01-01"))
+    sold, total, n = F.col("sale_date"), F.col("total"), F.col("n")
+    later = F.lead("sale_date").over(Window.partitionBy(*KEY).orderBy("sale_date"))
     if grain == "line":
-        hist = per_day.select(
-            *KEY,
-            F.col("sale_date").alias("ds"),
-            (F.col("total") / F.col("n")).alias("y"),
-            F.col("n").cast("double").alias("w"),
-            F.greatest(F.col("squares") - F.col("total") * F.col("total") / F.col("n"), F.lit(0.0)).alias("within"),
-            F.col("top").alias("ymax"),
-        )
-        # From the day rows (one per key and sale day), not the lines again.
-        horizon_from = per_day.groupBy(*KEY).agg(F.max("sale_date").alias("origin"))
-        if origin is not None:
-            horizon_from = horizon_from.withColumn("origin", origin)
+        origin = sold if origin is None else origin
+        within = F.greatest(F.col("squares") - total * total / n, F.lit(0.0))
+        figures = {"days": F.lit(1), "y": total / n, "w": n.cast("double"), "within": within, "ymax": F.col("top")}
     elif grain == "daily":
-        anchor = bound_values(sales)[1] if origin is None else origin
-        starts = per_day.groupBy(*KEY).agg(F.min("sale_date").alias("first")).withColumn("anchor", anchor)
-        grid = starts.select(*KEY, F.explode(F.sequence("first", "anchor")).alias("ds"))
-        totals = per_day.select(*KEY, F.col("sale_date").alias("ds"), F.col("total"))
-        hist = (
-            grid.join(totals, [*KEY, "ds"], "left")
-            .select(*KEY, "ds", F.coalesce("total", F.lit(0.0)).alias("y"), F.lit(1.0).alias("w"), F.lit(0.0).alias("within"))
-            .withColumn("ymax", F.abs("y"))
-        )
-        horizon_from = starts.select(*KEY, F.col("anchor").alias("origin"))
+        origin = bound_values(sales)[1] if origin is None else origin
+        per_day = per_day.where(sold <= origin)
+        until = F.coalesce("later", F.date_add("origin", 1))
+        figures = {"days": F.datediff(until, sold), "y": total, "w": F.lit(1.0), "within": F.lit(0.0), "ymax": F.abs(total)}
     else:
         raise ValueError(f"unknown grain {grain!r}")
-    future = horizon_from.select(
-        *KEY, F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", policy.lead_time_days))).alias("ds")
-    ).select(
-        *KEY,
-        "ds",
-        F.lit(None).cast("double").alias("y"),
-        F.lit(0.0).alias("w"),
-        F.lit(0.0).alias("within"),
-        F.lit(None).cast("double").alias("ymax"),
-    )
-    rows = hist.withColumn("is_future", F.lit(False)).unionByName(future.withColumn("is_future", F.lit(True)))
-    cal = holiday_calendar(holidays).select(
-        "ds", F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("name")
-    )
-    # One row per holiday day: a calendar (a few holidays a year, each a few days
-    # wide). Spark broadcasts it when its measured size is under the broadcast
-    # threshold, and shuffles both sides by date otherwise.
-    by_day = cal.groupBy("ds").agg(F.array_sort(F.collect_set("name")).alias("holidays"))
-    return rows.join(by_day, ["ds"], "left").withColumn("day", F.datediff("ds", F.lit("1970-01-01")))
+    ahead = {"days": F.lit(policy.lead_time_days)} | {c: F.lit(0.0) for c in ("y", "w", "within", "ymax")}
+    row = lambda future, day, of: F.struct(F.lit(future).alias("is_future"), day.alias("day"), *(c.alias(name) for name, c in of.items()))
+    past, future = row(False, number(sold), figures), row(True, number(F.col("origin")) + 1, ahead)
+    rows = per_day.withColumns({"later": later, "origin": origin})
+    rows = rows.select(*KEY, F.inline(F.when(F.col("later").isNull(), F.array(past, future)).otherwise(F.array(past))))
+    # A calendar is small: a few holidays a year, each a few days wide.
+    special = F.struct(number(F.col("ds")).alias("day"), F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("name"))
+    calendar = holiday_calendar(holidays).where("ds IS NOT NULL").agg(F.collect_set(special)).scalar()
+    return rows.withColumn("holidays", F.when(F.col("is_future"), calendar))
 
 
 def fitted(rows: DataFrame, settings: Sequence[Policy]) -> DataFrame:
     """Daily predictions for every key of :func:`model_input` under each of the settings,
     told apart by ``setting``, the place in the list. A key's history reaches its task once,
-    and a task fits the keys of some thousand rows together."""
+    and a task fits the keys of some thousand days together."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
         for batch in batches:
             kept.append(batch)
-            if sum(map(len, kept)) >= ROWS_AT_ONCE:
+            if sum(pc.sum(x["days"]).as_py() or 0 for x in kept) >= DAYS_AT_ONCE:
                 rows = pa.Table.from_batches(kept)
                 starts = _starts(rows)
                 if len(starts) > 1:
                     # The last series may go on in the next batch.
-                    yield from _predicted(rows[: starts[-1]], starts[:-1], settings)
+                    yield from _some_at_a_time(rows[: starts[-1]], starts[:-1], settings)
                     kept = rows[starts[-1] :].to_batches()
-        if kept:
-            rows = pa.Table.from_batches(kept)
-            yield from _predicted(rows, _starts(rows), settings)
+        rows = pa.Table.from_batches(kept) if kept else []
+        if len(rows):
+            yield from _some_at_a_time(rows, _starts(rows), settings)
 
-    columns = [*KEY, "ds", "is_future", "day", "y", "w", "within", "ymax", "holidays"]
-    ordered = by_series(rows.select(*columns), *KEY).sortWithinPartitions(*KEY, "is_future", "day", "y")
+    columns = [*KEY, "is_future", "day", "days", "y", "w", "within", "ymax", "holidays"]
+    ordered = by_series(rows.select(*columns), *KEY).sortWithinPartitions(*KEY, "is_future", "day")
     return ordered.mapInArrow(fit, OUTPUT_SCHEMA)
 
 
