@@ -61,7 +61,9 @@ def location_plan_history(sales: DataFrame, reports: DataFrame, policy: Policy =
     dates = month_ends(reports, sales)
     stock = stock_as_of(reports, dates)
     days = daily_demand(sales).withColumnRenamed("demand", "quantity")
-    figures = trailing_seasonal_history(as_of_each(days, dates), policy).withColumnRenamed("anchor", "plan_date")
+    stocked = days.join(stock.select(*KEY).distinct(), list(KEY), "left_semi")
+    open_days = sales.select("sale_date").distinct()
+    figures = trailing_seasonal_history(as_of_each(stocked, dates), policy, as_of_each(open_days, dates)).withColumnRenamed("anchor", "plan_date")
     total = lead_time_total(F.greatest(F.col("rate"), F.lit(0.0)) * policy.lead_time_days, policy)
     keys = demand_as_of(stock, sales, policy).withColumn("lead_time_demand", total)
     keys = keys.join(figures, ["plan_date", *KEY], "left").fillna(0.0, ["annual_sales", "recent_sales", "seasonal_avg_monthly"])
