@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from replenish.config import DEFAULT_POLICY, Policy
 from replenish.functions.numeric import exact_double_sum, exact_sum
 from replenish.operators.features import KEY, bound_values
-from replenish.operators.partitioning import by_series
+from replenish.operators.partitioning import by_series, series_starts
 from replenish.operators.forecast import FIT, forecast_routing, holiday_calendar, lead_time_total
 
 FIT_FAILED = "fit_failed"
@@ -215,15 +215,6 @@ def _indicators(day: np.ndarray, calendar: list[dict]) -> np.ndarray:
     return out
 
 
-def _starts(rows: pa.Table) -> np.ndarray:
-    """Where each series begins in rows that are sorted by series."""
-    new = np.zeros(len(rows), bool)
-    new[:1] = True
-    for key in KEY:
-        new[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy()
-    return np.flatnonzero(new)
-
-
 def _predicted(rows: pa.Table, starts: np.ndarray, settings: Sequence[Policy]) -> Iterator[pa.RecordBatch]:
     """The future days of whole series under each of the settings."""
     n = rows["days"].to_numpy()
@@ -328,14 +319,14 @@ def fitted(rows: DataFrame, settings: Sequence[Policy]) -> DataFrame:
             kept.append(batch)
             if sum(pc.sum(x["days"]).as_py() or 0 for x in kept) >= DAYS_AT_ONCE:
                 rows = pa.Table.from_batches(kept)
-                starts = _starts(rows)
+                starts = series_starts(rows, KEY)
                 if len(starts) > 1:
                     # The last series may go on in the next batch.
                     yield from _some_at_a_time(rows[: starts[-1]], starts[:-1], settings)
                     kept = rows[starts[-1] :].to_batches()
         rows = pa.Table.from_batches(kept) if kept else []
         if len(rows):
-            yield from _some_at_a_time(rows, _starts(rows), settings)
+            yield from _some_at_a_time(rows, series_starts(rows, KEY), settings)
 
     columns = [*KEY, "is_future", "day", "days", "y", "w", "within", "ymax", "holidays"]
     ordered = by_series(rows.select(*columns), *KEY).sortWithinPartitions(*KEY, "is_future", "day")
